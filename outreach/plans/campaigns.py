@@ -99,11 +99,15 @@ def audience(df: DataFrame, spec: CampaignSpec, amount_col: str = "gross_units")
     )
 
 
+def read_prepared(spark: SparkSession, base: str, restage: bool = True) -> DataFrame:
+    """The telecom portfolio with its prepared account columns."""
+    return prepare_telecom(read_table(spark, base, TELECOM_PORTFOLIO).select(*PORTFOLIO_COLUMNS), restage=restage)
+
+
 def telecom_audience(spark: SparkSession, base: str, spec: CampaignSpec, amount_col: str = "gross_units",
                      restage: bool = True) -> DataFrame:
     """Prepared portfolio rows that pass the campaign audience."""
-    prepared = prepare_telecom(read_table(spark, base, TELECOM_PORTFOLIO).select(*PORTFOLIO_COLUMNS),
-                               restage=restage)
+    prepared = read_prepared(spark, base, restage)
     return prepared.where(audience(prepared, spec, amount_col))
 
 
@@ -127,13 +131,17 @@ SMS_COLUMNS: tuple[str, ...] = (
 )
 
 
-def sms_rows(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_SPEC) -> DataFrame:
+def sms_rows_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
     """Audience rows exploded to valid mobiles, one per (account, mobile), before layout."""
-    rows = telecom_audience(spark, base, spec)
+    rows = prepared.where(audience(prepared, spec))
     phones = explode_phones(rows, rules.TELECOM_PHONE_COLUMNS, "Celular")
     return keep_lowest(phones, ["acct", "phone"], raw_tiebreak())
 
 
+def sms_rows(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_SPEC) -> DataFrame:
+    return sms_rows_from(read_prepared(spark, base), spec)
+
+
 def sms_layout(rows: DataFrame, spec: CampaignSpec) -> DataFrame:
     stamps = dt.run_stamps(spec.as_of)
     return rows.select(
@@ -195,7 +203,11 @@ def telecom_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_S
     The whole cell is kept; `Canal` says whether it holds one address (EMAIL) or several
     that the sender must split (DELIMITAR).
     """
-    rows = email_rows(telecom_audience(spark, base, spec))
+    return email_list_from(read_prepared(spark, base), spec)
+
+
+def email_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
+    rows = email_rows(prepared.where(audience(prepared, spec)))
     return rows.select(
         fl.email_channel(F.col("email")).alias("Canal"),
         F.col("email").alias("Dato_Contacto"),
@@ -218,9 +230,13 @@ IVR_SORT: tuple[str, ...] = ("MONTO_INICIAL", "TITLE", "PHONE NUMBER", "FIRST NA
 
 
 def ivr_rows(spark: SparkSession, base: str, spec: CampaignSpec, restage: bool = True) -> DataFrame:
+    return ivr_rows_from(read_prepared(spark, base, restage), spec)
+
+
+def ivr_rows_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
     """Audience rows not contacted on the run day, one per valid phone across all accounts
     (the lowest account keeps a phone shared by several)."""
-    rows = telecom_audience(spark, base, spec, restage=restage)
+    rows = prepared.where(audience(prepared, spec))
     rows = rows.where(fl.not_contacted_on(F.col("last_contact"), dt.as_of_date(spec.as_of)))
     phones = explode_phones(rows, rules.TELECOM_PHONE_COLUMNS, spec.line_class)
     return keep_lowest(phones, ["phone"], ["acct"] + raw_tiebreak())
@@ -231,7 +247,11 @@ def telecom_ivr(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR
 
     Account ids keep their dashes, as the dialer matches them to the portfolio file.
     """
-    rows = ivr_rows(spark, base, spec)
+    return ivr_list_from(read_prepared(spark, base), spec)
+
+
+def ivr_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
+    rows = ivr_rows_from(prepared, spec)
     return rows.select(
         F.col("identificacion").alias("VENDOR LEAD CODE"),
         F.col("cuenta").alias("SOURCE ID"),
@@ -281,15 +301,19 @@ def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_
 # ---------------------------------------------------------------- voice bots
 
 
-def bot_single_rows(spark: SparkSession, base: str, spec: CampaignSpec) -> DataFrame:
-    rows = telecom_audience(spark, base, spec, amount_col="net_units")
+def bot_single_rows(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
+    rows = prepared.where(audience(prepared, spec, "net_units"))
     phones = explode_phones(rows, rules.TELECOM_BOT_PHONE_COLUMNS, spec.line_class)
     return keep_lowest(phones, ["acct", "phone"], raw_tiebreak())
 
 
 def telecom_bot_single(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR_SPEC) -> DataFrame:
     """Voice-bot list: one row per (account, phone); the amount bounds test the net amount."""
-    rows = bot_single_rows(spark, base, spec)
+    return bot_single_list_from(read_prepared(spark, base), spec)
+
+
+def bot_single_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
+    rows = bot_single_rows(prepared, spec)
     return rows.select(
         F.col("stage").alias("NOMBRE CAMPANA"),
         F.col("identificacion").alias("IDENTIFICACION"),

@@ -306,7 +306,7 @@ def touches_all(spark: SparkSession, base: str) -> DataFrame:
 
 def write_touches(touches: DataFrame, path: str, sep: str = ",") -> None:
     """One output folder per channel (`Recurso=...`), headed delimited parts."""
-    (touches.repartition("Recurso").write.mode("overwrite").partitionBy("Recurso")
+    (touches.sortWithinPartitions("Recurso", "Cuenta_Real").write.mode("overwrite").partitionBy("Recurso")
      .option("header", True).option("sep", sep).csv(path))
 
 
