@@ -1,0 +1,35 @@
+"""A keyed table updated by streaming micro-batches, without a transactional table format.
+
+Each micro-batch writes the rows whose keys changed into its own folder `batch_id=<n>`,
+overwriting that folder, so a batch replayed after a failure rewrites the same rows and
+never adds a second copy. Readers take, for every key, the row of the highest batch id.
+Both the write and the read are plain Parquet jobs that scale with the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def batch_writer(table_path: str, partition_cols: Sequence[str] = ()):
+    """A `foreachBatch` function that stores a batch's changed rows under its batch id."""
+    root = table_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.write.mode("overwrite")
+        if partition_cols:
+            out = out.partitionBy(*partition_cols)
+        out.parquet(f"{root}/batch_id={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table: for every key, the row written by the latest batch."""
+    rows = spark.read.parquet(table_path)
+    payload = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("batch_id"))
+    return rows.groupBy(*keys).agg(latest.alias("__r")).select(*keys, *[F.col(f"__r.{c}").alias(c) for c in payload])
