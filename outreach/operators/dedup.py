@@ -35,15 +35,22 @@ def keep_lowest(
     `order` defaults to every non-key column in table order, which makes the choice
     independent of partitioning and input order. NULLs sort last unless told otherwise.
     """
-    payload = [c for c in df.columns if c not in keys]
     order = list(order) if order is not None else []
-    tail = [c for c in payload if c not in [o for o in order if isinstance(o, str)]]
-    fields = _order_fields(list(order) + tail, nulls_last)
-    packed = F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("__row"))
+    order_names = [o for o in order if isinstance(o, str)]
+    full_order = list(order) + [c for c in df.columns if c not in keys and c not in order_names]
+    fields = _order_fields(full_order, nulls_last)
+    # Columns already carried as sort fields are not repeated in the payload.
+    position = {c: i for i, c in enumerate(full_order) if isinstance(c, str)}
+    extra = [c for c in df.columns if c not in keys and c not in position]
+    packed = F.struct(*fields, F.struct(*[F.col(c) for c in extra]).alias("__row"))
+    out_cols = [
+        F.col(f"__best.__o{position[c]}").alias(c) if c in position else F.col(f"__best.__row.{c}").alias(c)
+        for c in df.columns if c not in keys
+    ]
     return (
         df.groupBy(*keys)
         .agg(F.min(packed).alias("__best"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"__best.__row.{c}").alias(c) for c in payload])
+        .select(*[F.col(k) for k in keys], *out_cols)
     )
 
 

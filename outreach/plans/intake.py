@@ -79,7 +79,7 @@ def known_origins(repaired: DataFrame) -> DataFrame:
 
 
 def assignment_stage(df: DataFrame) -> Column:
-    """Stage (R11 rules) from fields 3, 5, 6, 7, 43, 12 and 13."""
+    """Stage from the flag rules over fields 3, 5, 6, 7, 43, 12 and 13."""
     f = {n: F.col(field(n)) for n in (3, 5, 6, 7, 12, 13, 43)}
     return lb.intake_stage(f[3], f[5], f[6], f[7], f[43], f[12], f[13])
 
