@@ -310,6 +310,18 @@ FROM r WHERE phone IS NOT NULL GROUP BY phone HAVING count(DISTINCT identificaci
 """
 
 
+TOP_DEBTORS_BY_DEBT_SQL = f"""
+WITH acc AS ({_ONE_PER_ACCOUNT}),
+d AS (SELECT origen, identificacion, acct,
+        coalesce({net(amount('Mod_init_cta'), discount_pct('descuento'))}, 0) AS net FROM acc),
+t AS (SELECT origen, identificacion, sum(net)::BIGINT AS net_total, count(DISTINCT acct) AS accounts
+      FROM d GROUP BY origen, identificacion)
+SELECT origen, CAST(rank AS INTEGER) AS rank, identificacion, net_total, accounts FROM (
+  SELECT *, row_number() OVER (PARTITION BY origen ORDER BY net_total DESC, identificacion ASC NULLS LAST) AS rank
+  FROM t) WHERE rank <= 100
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL computing the same result."""
     return {
@@ -330,4 +342,5 @@ def reference_queries() -> dict[str, str]:
         "debt_band_distribution": DEBT_BAND_DISTRIBUTION_SQL,
         "portfolio_contactability": PORTFOLIO_CONTACTABILITY_SQL,
         "shared_phone_debtors": SHARED_PHONE_DEBTORS_SQL,
+        "top_debtors_by_debt": TOP_DEBTORS_BY_DEBT_SQL,
     }
