@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding where each distinct word is encoded once for the corpus.
 
 Texts are cut into pre-tokens, kept as positions in blocks of documents. Pre-tokens that are
-tokens themselves get their id at once from the rank table. All others are shuffled as
-distinct words, encoded once, joined back to the blocks that hold them, and put in place by
-position. Frequent words are in the rank table, so the shuffle carries no hot key for them.
+tokens themselves get their id at once from the rank table. All others are brought together by
+word, encoded once each, sent back to the blocks that hold them, and put in place by position. Frequent words are in the rank table, so the shuffle carries no hot key for them.
 """
 
 from __future__ import annotations
@@ -93,15 +92,26 @@ def _is_text(token: bytes) -> bool:
         return False
 
 
-def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
-    """(word, ids) for a table of distinct words; ids are packed 32-bit integers."""
+def encode_words(asked: DataFrame, ranks: bytes) -> DataFrame:
+    """(block, at, ids) for each asked (block, at, word); ids are packed 32-bit integers.
+
+    One shuffle brings equal words together in order, so each is encoded once, when it first
+    appears, and its ids go to every block that asked. Rows stream through: a word that many
+    blocks hold takes no more memory than another.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
+        last, own = None, b""
         for batch in batches:
-            ids = [np.array(coder.encode_ordinary(w), "<u4").tobytes() for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
-    return words.select("word").mapInArrow(run, "word string, ids binary")
+            ids = []
+            for word in batch.column(2).to_pylist():
+                if word != last:
+                    last, own = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
+                ids.append(own)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], names=["block", "at", "ids"])
+    ordered = asked.select("block", "at", "word").repartition("word").sortWithinPartitions("word")
+    return ordered.mapInArrow(run, "block long, at int, ids binary")
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -114,8 +124,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
     positions = stored(pretoken_positions(docs, text, keep, ranks), "pretokens")
     asked = positions.where(F.col("__words").isNotNull()).select(F.col("__block").alias("block"),
                                                                 F.posexplode("__words").alias("at", "word"))
-    encoded = encode_words(asked.select("word").distinct(), ranks)
-    answers = asked.join(encoded, "word").select("block", "at", "ids")
+    answers = encode_words(asked, ranks)
     schema = StructType([StructField(c, positions.schema[c].dataType) for c in keep]
                         + [StructField("tokens", ArrayType(IntegerType()))])
 
