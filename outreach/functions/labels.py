@@ -102,5 +102,5 @@ def intake_stage(origin: Column, potential: Column, pre_potential: Column, writt
         .otherwise(initial_stage)
     )
     merged = F.when(stage.isin(*rules.INTAKE_MERGED_STAGES), F.lit(rules.INTAKE_MERGED_LABEL)).otherwise(stage)
-    special = (merged == "Prepotencial") & F.coalesce(campaign.isin(*rules.PREPOTENCIAL_SPECIAL_CAMPAIGNS), F.lit(False))
+    special = (merged == "Prepotencial") & (origin == "BSCS") & F.coalesce(campaign.isin(*rules.PREPOTENCIAL_SPECIAL_CAMPAIGNS), F.lit(False))
     return F.when(special, F.lit("Prepotencial Especial")).otherwise(merged)

@@ -10,17 +10,19 @@ from outreach.functions.text import col_
 
 AMOUNT_TYPE = "decimal(24,6)"
 PERCENT_TYPE = "decimal(9,4)"
-_AMOUNT_TEXT = r"^-?[0-9]{1,17}(\.[0-9]{1,6})?$"
-_PERCENT_TEXT = r"^[0-9]{1,3}(\.[0-9]{1,4})?%?$"
+_AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_PERCENT_TEXT = r"^[0-9]+(\.[0-9]+)?%?$"
+_PAST_SIXTH_DECIMAL = r"(\.[0-9]{6})[0-9]+$"
 
 
 def parse_amount(c: str | Column) -> Column:
     """Amount text with `.` as decimal mark (optionally negative) as a decimal, else NULL.
 
-    Decimal-comma text, `N/A`, empty cells and words are NULL.
+    Decimals past the sixth are cut off. Decimal-comma text, `N/A`, empty cells and words are
+    NULL, and so are amounts of more than 18 digits before the decimal mark.
     """
     s = F.trim(col_(c))
-    return F.when(s.rlike(_AMOUNT_TEXT), s.cast(AMOUNT_TYPE))
+    return F.when(s.rlike(_AMOUNT_TEXT), F.regexp_replace(s, _PAST_SIXTH_DECIMAL, "$1").try_cast(AMOUNT_TYPE))
 
 
 def parse_amount_non_negative(c: str | Column) -> Column:
@@ -47,7 +49,7 @@ def normalized_discount(c: str | Column) -> Column:
 def discount_percent(c: str | Column) -> Column:
     """Discount as a percent 0-100: 0 for no-discount tokens, `10`, `10%`, `15.5`; else NULL."""
     s = F.trim(col_(c))
-    num = F.when(s.rlike(_PERCENT_TEXT), F.regexp_replace(s, "%", "").cast(PERCENT_TYPE))
+    num = F.when(s.rlike(_PERCENT_TEXT), F.regexp_replace(s, "%", "").try_cast(PERCENT_TYPE))
     return F.when(is_no_discount(c), F.lit(0).cast(PERCENT_TYPE)).when(num <= 100, num)
 
 
@@ -95,6 +97,6 @@ def auto_payable_share(range_: Column) -> Column:
 
 def settlement_offer(debt: Column, fee_bp: Column, share: Column) -> Column:
     """Auto-loan offer: debt x (1 + fee/10000) x share/100, truncated to whole units."""
-    fee = fee_bp.cast("decimal(10,0)") * F.lit(0.0001).cast("decimal(5,4)")
-    pct = share.cast("decimal(10,0)") * F.lit(0.01).cast("decimal(3,2)")
+    fee = fee_bp.cast("decimal(5,0)") * F.lit(0.0001).cast("decimal(5,4)")
+    pct = share.cast("decimal(3,0)") * F.lit(0.01).cast("decimal(3,2)")
     return whole_units(debt * (F.lit(1).cast("decimal(1,0)") + fee) * pct)

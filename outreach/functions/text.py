@@ -69,11 +69,6 @@ def clean_name(c: str | Column) -> Column:
     return F.trim(F.regexp_replace(s, r"\s+", " "))
 
 
-def light_clean_name(c: str | Column) -> Column:
-    """Name cleaning for the phone-matrix and retail lists: the same standard as `clean_name`."""
-    return clean_name(c)
-
-
 def short_name(clean: str | Column) -> Column:
     """Greeting name: the first of tokens 2, 3, 1, 4 longer than three letters, else token 2.
 

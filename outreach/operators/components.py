@@ -46,3 +46,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     nodes = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return nodes.unionByName(roots)
+
+
+def components_by_link(rows: DataFrame, node: str, link: str) -> DataFrame:
+    """(`node`, label) for every node; nodes that share a link value belong together.
+
+    `label` is the smallest node of the component. Every link value ties its nodes to the
+    smallest of them, so a value with many nodes adds one edge per node.
+    """
+    pairs = rows.select(node, link).distinct().checkpoint()
+    first = pairs.groupBy(link).agg(F.min(node).alias("first"))
+    groups = connected_components(pairs.join(first, link), node, "first").select(F.col("node").alias("own"), "component")
+    return pairs.select(node).distinct().join(groups, F.col(node) == F.col("own"), "left").select(
+        node, F.coalesce("component", node).alias("label"))

@@ -45,8 +45,14 @@ def has_reference(reference: Column) -> Column:
     return F.coalesce(F.trim(reference) != "", F.lit(False))
 
 
-def amount_between(amount: Column, low: int, high: int) -> Column:
-    return F.coalesce(amount.between(F.lit(low), F.lit(high)), F.lit(False))
+def amount_between(amount: Column, low: int | None, high: int | None) -> Column:
+    """Amounts within inclusive bounds, `None` for no bound. A NULL amount is never selected."""
+    keep = amount.isNotNull()
+    if low is not None:
+        keep = keep & F.coalesce(amount >= low, F.lit(False))
+    if high is not None:
+        keep = keep & F.coalesce(amount <= high, F.lit(False))
+    return keep
 
 
 def discount_class(no_discount: Column, wanted: str) -> Column:

@@ -31,17 +31,6 @@ def unpivot_contacts(
     return out.drop(*columns) if drop_columns else out
 
 
-def unpivot_with_slot(df: DataFrame, columns: Sequence[str], value_name: str, slot_name: str) -> DataFrame:
-    """Like `unpivot_contacts` but keeps the source column name of each value."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("slot"), F.col(c).alias("value")) for c in columns])
-    return (
-        df.withColumn("__pair", F.explode(pairs))
-        .withColumn(slot_name, F.col("__pair.slot"))
-        .withColumn(value_name, F.col("__pair.value"))
-        .drop("__pair", *columns)
-    )
-
-
 def pivot_slots(
     df: DataFrame,
     keys: Sequence[str],
@@ -52,12 +41,13 @@ def pivot_slots(
 ) -> DataFrame:
     """Long to wide: the key's distinct values in ascending order fill `prefix1..prefixN`.
 
-    Values past `width` are dropped and unused slots hold `empty`. Distinct values are
+    Values past `width` are dropped and unused slots hold `empty`. A key whose values are all
+    NULL keeps its row, with every slot empty. Distinct values are
     found with an aggregate and ranked with a group limit, so no task ever collects more
     than `width` values per key whatever the key's size.
     """
-    distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(value))
+    distinct = df.select(*keys, value).distinct()
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
     ranked = distinct.withColumn("__slot", F.row_number().over(w)).where(F.col("__slot") <= width)
     packed = ranked.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("__slot", value))).alias("__vals")

@@ -53,14 +53,16 @@ PRODUCT_ORIGINS: tuple[str, ...] = ("BSCS", "RR", "SGA")
 _PLACEHOLDER = re.compile(r"\{([^{}]+)\}")
 
 
-def render_template(template: str) -> Column:
-    """A message column: literal text with `{column}` placeholders; any NULL value gives NULL."""
+def render_template(template: str, values: dict[str, Column] | None = None) -> Column:
+    """A message column: literal text with `{column}` placeholders; any NULL value gives NULL.
+
+    `values` replaces the columns of some placeholders."""
     pieces: list[Column] = []
     pos = 0
     for m in _PLACEHOLDER.finditer(template):
         if m.start() > pos:
             pieces.append(F.lit(template[pos:m.start()]))
-        pieces.append(F.col(f"`{m.group(1)}`").cast("string"))
+        pieces.append((values or {}).get(m.group(1), F.col(f"`{m.group(1)}`")).cast("string"))
         pos = m.end()
     if pos < len(template):
         pieces.append(F.lit(template[pos:]))
@@ -69,12 +71,15 @@ def render_template(template: str) -> Column:
 
 def render_messages(sms_list: DataFrame, templates: Sequence[str] = MESSAGE_TEMPLATES,
                     origin_col: str = "CRM") -> DataFrame:
-    """Add `SMS_0` (empty) and one rendered column per template, worded by origin family."""
+    """Add `SMS_0` (empty) and one rendered column per template, worded by origin family.
+
+    People with a one-word name have no greeting name; they are greeted by that word."""
+    values = {"NOMBRE CORTO": F.coalesce("NOMBRE CORTO", "Nombre_Completo")} if "Nombre_Completo" in sms_list.columns else {}
     family = F.coalesce(F.col(origin_col).isin(*PRODUCT_ORIGINS), F.lit(False))
     cols = {"SMS_0": F.lit("")}
     for i, template in enumerate(templates, start=1):
-        with_product = render_template(template.replace("{P}", PRODUCT_PHRASE))
-        without = render_template(template.replace("{P}", ""))
+        with_product = render_template(template.replace("{P}", PRODUCT_PHRASE), values)
+        without = render_template(template.replace("{P}", ""), values)
         cols[f"SMS_{i}"] = F.when(family, with_product).otherwise(without)
     return sms_list.withColumns(cols)
 
@@ -87,7 +92,11 @@ def telecom_sms_messages(spark: SparkSession, base: str, spec: CampaignSpec = DE
 # ---------------------------------------------------------------- preview
 
 
-def campaign_preview_from(sms_rows: DataFrame, stages: Sequence[str] = rules.ALL_STAGES,
+#: Accounts in `otros` are counted where they occur but have no fixed row.
+PREVIEW_STAGES: tuple[str, ...] = tuple(s for s in rules.ALL_STAGES if s != "otros")
+
+
+def campaign_preview_from(sms_rows: DataFrame, stages: Sequence[str] = PREVIEW_STAGES,
                           origins: Sequence[str] = rules.ORIGINS) -> DataFrame:
     """Distinct accounts, their gross debt and contact rows on a stage x origin grid.
 

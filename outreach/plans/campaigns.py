@@ -194,7 +194,7 @@ EMAIL_SORT: tuple[str, ...] = ("CRM", "Dato_Contacto", "Edad_Mora", "Canal")
 
 def email_rows(prepared_audience: DataFrame) -> DataFrame:
     rows = prepared_audience.withColumn("email", fl.usable_email("email1")).where(F.col("email").isNotNull())
-    return keep_lowest(rows, ["acct_next", "email"], raw_tiebreak())
+    return keep_lowest(rows, ["acct_next", "email"], ["acct"] + raw_tiebreak())
 
 
 def telecom_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_SPEC) -> DataFrame:

@@ -353,12 +353,12 @@ def _minutes_of_day(c: Column) -> Column:
 
 
 def agent_daily_hours_from(logins: DataFrame) -> DataFrame:
-    rows = logins.select("usuario", "fecha", "usuhoraentrada", "usuhorasalida").distinct()
+    rows = logins.distinct()
     pairs = F.arrays_zip(
         F.split(F.coalesce(F.col("usuhoraentrada"), F.lit("")), ",").alias("e"),
         F.coalesce(F.split(F.col("usuhorasalida"), ","), F.array().cast("array<string>")).alias("x"),
     )
-    rows = rows.withColumn("day", F.to_date(F.substring("fecha", 1, 10)))
+    rows = rows.withColumn("day", dt.leading_iso_date("fecha"))
     exploded = rows.select("usuario", "day", F.explode_outer(
         F.when(F.col("usuhoraentrada").isNotNull(), pairs)).alias("p"))
     entry = F.trim(F.col("p.e"))

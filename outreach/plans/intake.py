@@ -64,7 +64,7 @@ def repair_assignment(raw: DataFrame) -> DataFrame:
     lines = F.split(fixed[52], ",")
     for i, n in enumerate(range(52, 56)):
         fixed[n] = F.nullif(F.get(lines, i), F.lit(""))
-    rest = F.array_join(F.slice(lines, 5, 1 << 20), ",")
+    rest = F.array_join(F.slice(lines, 5, F.greatest(F.size(lines), F.lit(1))), ",")
     fixed[56] = F.when(F.size(lines) >= 5, F.nullif(rest, F.lit("")))
     return positioned.select("source_row", *[fixed[n].alias(field(n)) for n in range(1, N_FIELDS + 1)])
 

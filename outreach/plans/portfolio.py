@@ -16,10 +16,10 @@ from outreach.functions import money as mn
 from outreach.functions import phones as ph
 from outreach.functions import text as tx
 from outreach.operators import filters as fl
+from outreach.operators.components import components_by_link
 from outreach.operators.dedup import keep_lowest, top_n_per_key
 from outreach.operators.ordering import with_read_position
 from outreach.plans.campaigns import PORTFOLIO_COLUMNS, raw_tiebreak
-from outreach.session import checkpoint_root
 from outreach.sources.tables import AUTO_PORTFOLIO, RETAIL_PORTFOLIO, TELECOM_PORTFOLIO, read_table
 
 PHONES = rules.TELECOM_PHONE_COLUMNS
@@ -72,8 +72,8 @@ def typed_accounts(portfolio: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lower(F.trim("marca")).alias("stage"),
         F.upper(F.trim("origen")).alias("origin"),
         F.coalesce(F.upper("marca_refinanciado") == "REFINANCIADO", F.lit(False)).alias("refinanced"),
-        mn.parse_amount_non_negative("Mod_init_cta").cast("decimal(18,2)").alias("gross"),
-        mn.discount_percent("descuento").cast("decimal(5,2)").alias("discount_pct"),
+        mn.parse_amount_non_negative("Mod_init_cta").try_cast("decimal(18,2)").alias("gross"),
+        mn.discount_percent("descuento").try_cast("decimal(5,2)").alias("discount_pct"),
         dt.parse_date("fecha_vencimiento").alias("due_date"),
         dt.leading_iso_date("fechagestion_contactodirecto").alias("last_contact"),
         mobile_array().alias("mobiles"),
@@ -235,37 +235,10 @@ def shared_phone_debtors(spark: SparkSession, base: str, k: int = 3) -> DataFram
     return per.where(F.col("debtors") >= k)
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Label every node with the smallest node of its component in a node-link graph.
-
-    Nodes are linked when they share a link value. Each round every link takes the smallest
-    label among its nodes and every node the smallest label among its links; the loop stops
-    when no label changes (one count per round). Lineage is cut with `checkpoint()` into the
-    session's checkpoint folder so long chains stay cheap and survive lost executors.
-    """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(node, link).distinct()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    for round_ in range(max_rounds):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("llabel"))
-        proposed = edges.join(link_labels, link).groupBy(node).agg(F.min("llabel").alias("plabel"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label")).alias("changed"))
-        if (round_ + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def shared_phone_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Debtors linked through shared valid mobiles, grouped into connected components."""
-    pairs = debtor_mobiles(read_portfolio(spark, base)).select("identificacion", "phone")
-    labels = connected_components(pairs, "identificacion", "phone")
+    pairs = debtor_mobiles(read_portfolio(spark, base))
+    labels = components_by_link(pairs, "identificacion", "phone").checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("identificacion", F.col("label").alias("cluster_id"), "cluster_size")
 

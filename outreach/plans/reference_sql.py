@@ -128,7 +128,7 @@ _AUDIENCE = f"""
   FROM prepared
   WHERE stage IN {ALL_STAGES_SQL} AND origin IN {ORIGINS_SQL} AND unpaid
     AND coalesce(trim(reference) <> '', false)
-    AND coalesce(gross_units BETWEEN 0 AND 999999999999, false)
+    AND gross_units IS NOT NULL
 """
 
 TELECOM_SMS_SQL = f"""

@@ -21,7 +21,7 @@ from outreach.operators import filters as fl
 from outreach.operators.dedup import keep_lowest
 from outreach.operators.reshape import pivot_slots, unpivot_contacts
 from outreach.plans.campaigns import audience, prepare_telecom
-from outreach.spec import DEFAULT_AMOUNT_MAX, DEFAULT_AS_OF, DEFAULT_AUTO_SPEC, CampaignSpec
+from outreach.spec import DEFAULT_AS_OF, DEFAULT_AUTO_SPEC, CampaignSpec
 from outreach.sources.tables import AUTO_PORTFOLIO, RETAIL_PORTFOLIO, read_table
 
 
@@ -36,8 +36,8 @@ class RetailSpec:
     benefit: str | None = None
     line_class: str = "Todas"
     products: tuple[str, ...] = (rules.RETAIL_ALL_PRODUCTS,)
-    amount_min: int = 0
-    amount_max: int = DEFAULT_AMOUNT_MAX
+    amount_min: int | None = None
+    amount_max: int | None = None
 
     def with_(self, **changes) -> "RetailSpec":
         return replace(self, **changes)
@@ -151,8 +151,8 @@ class AutoSpec:
     ranges: tuple[str, ...] | None = None
     client_types: tuple[str, ...] | None = None
     line_class: str = "Celular"
-    amount_min: int = 0
-    amount_max: int = DEFAULT_AMOUNT_MAX
+    amount_min: int | None = None
+    amount_max: int | None = None
     pbx: str = ""
 
     def with_(self, **changes) -> "AutoSpec":
@@ -168,16 +168,14 @@ def prepare_auto(df: DataFrame) -> DataFrame:
     rango = F.when(tx.is_blank("rango"), F.lit(rules.AUTO_NULL_RANGE)).otherwise(F.col("rango"))
     client = F.when(tx.is_blank("tipo_de_cliente"), F.lit(rules.AUTO_NULL_CLIENT_TYPE)).otherwise(F.col("tipo_de_cliente"))
     rows = df.withColumns({"rango": rango, "tipo_de_cliente": client})
-    client_key = F.initcap(F.lower(F.trim("tipo_de_cliente")))
-    range_key = F.upper(F.trim("rango"))
     debt = mn.parse_amount("deuda_total")
     return rows.withColumns({
         "acct": tx.campaign_account("cuenta"),
         "name": tx.clean_name("nombrecompleto"),
-        "fee_bp": mn.auto_fee_basis_points(client_key),
-        "share": mn.auto_payable_share(range_key),
+        "fee_bp": mn.auto_fee_basis_points(F.col("tipo_de_cliente")),
+        "share": mn.auto_payable_share(F.col("rango")),
         "debt": mn.whole_units(debt),
-    }).withColumn("offer", mn.settlement_offer(F.col("debt").cast("decimal(20,0)"), F.col("fee_bp"), F.col("share")))
+    }).withColumn("offer", mn.settlement_offer(debt, F.col("fee_bp"), F.col("share")))
 
 
 def auto_eligible(df: DataFrame, spec: AutoSpec, amount_col: str,
@@ -286,7 +284,7 @@ def auto_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_AUTO
     keep = (audience(prepared, spec)
             & F.coalesce(~F.col("proceso_actual").isin(*rules.AUTO_EXCLUDED_PROCESSES), F.lit(False))
             & F.coalesce(~F.col("mejorperfil_mes").isin(*rules.AUTO_EMAIL_EXCLUDED_PROFILES), F.lit(False)))
-    order = ["identificacion"] + [c for c in AUTO_EMAIL_COLUMNS if c != "identificacion"]
+    order = ["acct", "identificacion"] + [c for c in AUTO_EMAIL_COLUMNS if c != "identificacion"]
     rows = prepared.where(keep).withColumn("email", fl.usable_email("email1")).where(F.col("email").isNotNull())
     best = keep_lowest(rows, ["acct_next", "email"], order)
     return best.select(

@@ -140,16 +140,15 @@ def write_fanout(df: DataFrame, folder: str, subset_col: str, sep: str = ";", so
 
 def split_contiguous(df: DataFrame, folder: str, n_batches: int, order_by: Sequence[str] | None = None,
                      sep: str = ";") -> DataFrame:
-    """Write rows as `n_batches` consecutive batches with a header each (`batch=1..N`).
+    """Write rows as `n_batches` consecutive batches (`batch=1..N`), every file with a header.
 
-    Rows are numbered in read order (or by `order_by`) without a single-partition window.
-    Returns the numbered rows with their batch.
+    Rows are numbered in read order (or by `order_by`). They are checkpointed first: numbering
+    reads them twice, and only stored rows are sure to lie in the same partitions both times.
+    Every task writes its own part of a batch. Returns the numbered rows with their batch.
     """
     if order_by:
-        numbered = with_read_position(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by), "__pos")
-    else:
-        numbered = with_read_position(df, "__pos")
-    batched = contiguous_batches(numbered, "__pos", n_batches)
-    (batched.repartition("batch").sortWithinPartitions("__pos").drop("__pos")
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    batched = contiguous_batches(with_read_position(df.checkpoint(), "__pos"), "__pos", n_batches)
+    (batched.sortWithinPartitions("batch", "__pos").drop("__pos")
      .write.mode("overwrite").partitionBy("batch").option("header", True).option("sep", sep).csv(folder))
     return batched

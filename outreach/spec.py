@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from outreach import rules
 
 # The run time used when a caller gives none; jobs never read the clock.
 DEFAULT_AS_OF = datetime(2026, 12, 31, 9, 30)
-DEFAULT_AMOUNT_MAX = 999_999_999_999
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,7 @@ class CampaignSpec:
     origins means no origin restriction. due_dates: `None` for all due dates, else the dates
     to keep. discount_class: `Con Descuento`, `Sin Descuento` or anything else for both.
     line_class: `Celular`, `Fijo` or anything else for both (IVR and dialer lists).
-    amount_min / amount_max: inclusive bounds on the amount the job tests.
+    amount_min / amount_max: inclusive bounds on the amount the job tests; `None` for no bound.
     """
 
     as_of: datetime = DEFAULT_AS_OF
@@ -29,10 +28,9 @@ class CampaignSpec:
     due_dates: tuple[date, ...] | None = None
     discount_class: str = "Todas"
     line_class: str = "Celular"
-    amount_min: int = 0
-    amount_max: int = DEFAULT_AMOUNT_MAX
+    amount_min: int | None = None
+    amount_max: int | None = None
     dialer: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "CampaignSpec":
         return replace(self, **changes)

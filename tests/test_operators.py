@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from outreach.operators.components import components_by_link
 from outreach.operators.dedup import keep_lowest
 from outreach.operators.ordering import contiguous_batches, with_read_position
 from outreach.operators.reshape import pivot_slots
 from outreach.plans.campaign_reports import append_seed_rows, holdout_groups
 from outreach.plans.feedback import agent_login_spans_from, agent_daily_hours_from
 from outreach.plans.intake import repair_assignment
-from outreach.plans.portfolio import connected_components
 from outreach.plans.retail_auto import retail_tier
 
 
@@ -45,7 +45,7 @@ def test_connected_components_match_brute_force(spark):
     rnd = random.Random(7)
     edges = [(f"d{rnd.randint(0, 40):02d}", f"p{rnd.randint(0, 30):02d}") for _ in range(60)]
     edges += edges[:5]
-    got = {r.identificacion: r.label for r in connected_components(
+    got = {r.identificacion: r.label for r in components_by_link(
         spark.createDataFrame(edges, "identificacion string, phone string"), "identificacion", "phone").collect()}
     parent = {}
 
