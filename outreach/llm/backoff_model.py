@@ -83,7 +83,8 @@ def head_of(table: DataFrame, *columns: str) -> tuple[int, pa.Table]:
 class Vocabulary:
     """Word totals, and the words of the head with their counts and context classes.
 
-    Class `rare` holds all words that are no context of their own, class `rare` + 1 is the start.
+    Class `rare` holds all words that are no context of their own, `rare_total` tokens in all; class
+    `rare` + 1 is the start of a text.
     """
 
     total: int
@@ -92,6 +93,7 @@ class Vocabulary:
     counts: np.ndarray
     classes: np.ndarray
     rare: int
+    rare_total: int
 
     @classmethod
     def of(cls, total: int, distinct: int, head: pa.Table) -> Vocabulary:
@@ -101,7 +103,7 @@ class Vocabulary:
         rare = min(CONTEXT_WORDS, len(keys))
         classes = np.full(len(keys), rare, np.int64)
         classes[np.argsort(-counts, kind="stable")[:rare]] = np.arange(rare)
-        return cls(total, distinct, keys, counts, classes, rare)
+        return cls(total, distinct, keys, counts, classes, rare, int(total - counts[classes < rare].sum()))
 
     def class_chances(self) -> np.ndarray:
         """Chance of each class, `rare` last, whatever precedes."""
@@ -166,8 +168,7 @@ class BackoffModel:
         own = np.log10(counts + 0.5)
         base = own.sum() - len(tokens) * np.log10(words.total + 0.5 * (words.distinct + 1))
         rare = classes == words.rare
-        held = words.total - take(words.counts, np.flatnonzero(words.classes < words.rare)).sum()
-        score = own[rare].sum() - rare.sum() * np.log10(held + 0.5 * (words.distinct - words.rare + 1))
+        score = own[rare].sum() - rare.sum() * np.log10(words.rare_total + 0.5 * (words.distinct - words.rare + 1))
         pairs = words.pairs(classes)
         seen, at = find(self.pair_keys, pairs)
         score += (self.backoff[(pairs >> np.uint64(_SHIFT)).astype(np.int64)] + np.log10(self.chances[classes])).sum()
