@@ -2,7 +2,8 @@
 
 Texts are cut into pre-tokens, kept as positions in blocks of documents. Pre-tokens that are
 tokens themselves get their id at once from the rank table. All others are brought together by
-word, encoded once each, sent back to the blocks that hold them, and put in place by position. Frequent words are in the rank table, so the shuffle carries no hot key for them.
+word, encoded once each, sent back to the blocks that hold them, and put in place by position.
+The most frequent words are tokens, so the shuffle does not carry them.
 """
 
 from __future__ import annotations

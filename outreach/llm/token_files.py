@@ -56,22 +56,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     annotate(ordered, text, added, start, [key]).write.options(**FILE_OPTIONS).parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """Rows of token files with `start`, the number of ids of all documents before each.
+def document_starts(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+    """(`key`, start, n_tokens): where each document begins in the sequence of all ids.
 
-    Running sums stay within a file. The sums of whole files, one row per file, are added up
-    in key order and joined back.
+    Only ids and counts are read, not the tokens. Running sums stay within a file; the sums of
+    whole files, one row per file, are added up in key order and joined back.
     """
-    rows = spark.read.parquet(folder).withColumn("__file", F.col("_metadata.file_name"))
-    files = rows.groupBy("__file").agg(F.min(key).alias("__first"), F.sum("n_tokens").alias("__ids"))
-    before = Window.orderBy("__first").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("__file", F.coalesce(F.sum("__ids").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__file").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.select(key, "n_tokens", "__file").withColumn(
-        "__start", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    starts = counts.join(files, "__file").select(
-        F.col(key).alias("__key"), (F.col("__start") + F.col("__offset")).alias("start"))
-    return rows.join(starts, F.col(key) == F.col("__key")).select(key, "start", "n_tokens", "tokens")
+    rows = spark.read.parquet(folder).select(key, "n_tokens", F.col("_metadata.file_name").alias("file"))
+    files = rows.groupBy("file").agg(F.min(key).alias("first"), F.sum("n_tokens").alias("ids"))
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("file").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+    return counts.join(files, "file").select(key, (F.col("inside") + F.col("offset")).alias("start"), "n_tokens")
 
 
 def checksum_ids(rows: DataFrame, keep: list[str], tokens: str = "tokens") -> DataFrame:
@@ -94,4 +91,5 @@ def document_token_files(spark: SparkSession, base: str, tokenizer_dir: str | No
     folder = new_folder(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), folder,
                       tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return checksum_ids(read_token_files(spark, folder), ["doc_id", "start", "n_tokens"])
+    sums = checksum_ids(spark.read.parquet(folder), ["doc_id"])
+    return document_starts(spark, folder).join(sums, "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -9,13 +9,16 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
 #: Characters next to which a space may belong to a longer run of white space.
-_PLAIN = r"[^\s᠎]"
+_PLAIN = r"[^\s\u180e]"
 _SPACE_BETWEEN_WORDS = re.compile(f"(?<={_PLAIN}) (?={_PLAIN})")
-_OTHER_SPACE = re.compile(r"[^\S \n]|᠎")
+_OTHER_CONTROLS = b"\t\v\f\r\x1c\x1d\x1e\x1f"
+#: How white space beyond ASCII begins in UTF-8.
+_WIDE_SPACES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe1\xa0\x8e", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -29,17 +32,16 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-def split_at_spaces(text: str) -> list[str]:
+def split_at_spaces(text: bytes) -> list[bytes]:
     """The text cut before every single space between two words; the spaces are left out.
 
     Byte-level pre-tokenizers start a new unit at such a space in any context, so the parts
     can be encoded one by one. Longer runs of white space stay inside a part.
     """
-    parts = text.split(" ")
-    if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " \
-            or _OTHER_SPACE.search(text):
-        return _SPACE_BETWEEN_WORDS.split(text)
-    return parts
+    if (b"  " in text or b" \n" in text or b"\n " in text or text[:1] == b" " or text[-1:] == b" "
+            or len(text.translate(None, _OTHER_CONTROLS)) < len(text) or any(s in text for s in _WIDE_SPACES)):
+        return [p.encode() for p in _SPACE_BETWEEN_WORDS.split(text.decode())]
+    return text.split(b" ")
 
 
 class WordEncoder:
@@ -50,22 +52,21 @@ class WordEncoder:
     again move to the newer one, the rest are forgotten and encoded anew if needed.
     """
 
-    def __init__(self, content: bytes, limit: int = 250_000):
+    def __init__(self, content: bytes, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.limit = limit
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
     def ids(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """Each text's ids; NULL and empty texts have none."""
-        parts = [split_at_spaces(t.decode()) if t else [""] for t in texts]
+        parts = [split_at_spaces(t) if t else [b""] for t in texts]
         firsts = self._encode([p[0] for p in parts])
         if len(self.known) > self.limit:
             self.older, self.known = self.known, {}
@@ -76,7 +77,7 @@ class WordEncoder:
         again = unseen.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         unseen = list(unseen - again)
-        self.known.update(zip(unseen, self._encode([" " + w for w in unseen]), strict=True))
+        self.known.update(zip(unseen, self._encode([b" " + w for w in unseen]), strict=True))
         find = self.known.__getitem__
         return [first + b"".join(map(find, words[1:])) for first, words in zip(firsts, parts, strict=True)]
 
