@@ -1,23 +1,25 @@
 """Byte-level BPE encoding and decoding where each distinct word is encoded once for the corpus.
 
 Texts are cut into pre-tokens, kept as positions in blocks of documents. Pre-tokens that are
-tokens themselves get their id at once from the rank table. All others are brought together by
-word, encoded once each, sent back to the blocks that hold them, and put in place by position.
-The most frequent words are tokens, so the shuffle does not carry them.
+tokens themselves get their id at once from the rank table. All others are listed once per block
+and dealt by word into buckets, encoded once each, sent back to the blocks that hold them, and
+put in place by position. Word lists travel compressed, so the shuffles stay below the text's size.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from outreach.llm.storage import stored
 from outreach.llm.token_files import id_lists
 from outreach.llm.vocabularies import read_ranks, tokenizer_file
 from outreach.sources.tables import read_table
@@ -41,13 +43,13 @@ class WordCodes(dict):
         return code
 
 
-def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: bytes) -> DataFrame:
-    """Per document `keep`, its block and its pre-tokens' codes in text order; after each block's
-    documents one row with the words that the block's new codes stand for."""
+def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: bytes, buckets: int) -> DataFrame:
+    """Per document `keep`, its block and its pre-tokens' codes in text order. After each block's
+    documents, one row per bucket with the new codes (`__at`) and words that fall into it."""
     source = docs.select(*dict.fromkeys([*keep, text]))
     schema = StructType([StructField(c, source.schema[c].dataType) for c in keep] + [
         StructField("__block", LongType()), StructField("__codes", BinaryType()),
-        StructField("__words", ArrayType(StringType()))])
+        StructField("__bucket", IntegerType()), StructField("__at", BinaryType()), StructField("__words", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -60,25 +62,32 @@ def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: b
         block, size, codes, last = TaskContext.get().partitionId() << 32, 0, WordCodes(tokens, first), None
 
         def close() -> pa.RecordBatch:
-            own = [pa.nulls(1, c.type) for c in last.columns[:len(keep)]]
+            dealt: dict[int, list[int]] = {}
+            for at, word in enumerate(codes.words):
+                dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(at)
+            own = [pa.nulls(len(dealt), c.type) for c in last.columns[:len(keep)]]
+            places = [pack(np.diff(np.array(at, "<u4"), prepend=np.uint32(0)).tobytes()) for at in dealt.values()]
+            words = [pack(json.dumps([codes.words[i] for i in at], ensure_ascii=False).encode()) for at in dealt.values()]
             return pa.RecordBatch.from_arrays(
-                [*own, pa.array([block]), pa.nulls(1, pa.binary()), pa.array([codes.words], pa.list_(pa.string()))],
-                names=schema.names)
+                [*own, pa.array([block] * len(dealt)), pa.nulls(len(dealt), pa.binary()), pa.array(dealt, pa.int32()),
+                 pa.array(places, pa.binary()), pa.array(words, pa.binary())], names=schema.names)
 
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part = last = batch.slice(at, 256)
+                part = batch.slice(at, 256)
                 packed = []
                 for value in part.column(part.schema.get_field_index(text)).to_pylist():
                     words = split(value) if value else []
                     packed.append(pack(np.fromiter(map(codes.__getitem__, words), "<u4", len(words))))
                     size += len(value or "")
+                none = pa.nulls(len(packed), pa.binary())
                 last = pa.RecordBatch.from_arrays(
                     [*(part.column(part.schema.get_field_index(c)) for c in keep), pa.array([block] * len(packed)),
-                     pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.list_(pa.string()))], names=schema.names)
+                     pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.int32()), none, none], names=schema.names)
                 yield last
                 if size > BLOCK_BYTES:
-                    yield close()
+                    if codes.words:
+                        yield close()
                     block, size, codes = block + 1, 0, WordCodes(tokens, first)
         if codes.words:
             yield close()
@@ -93,26 +102,47 @@ def _is_text(token: bytes) -> bool:
         return False
 
 
-def encode_words(asked: DataFrame, ranks: bytes) -> DataFrame:
-    """(block, at, ids) for each asked (block, at, word); ids are packed 32-bit integers.
+def encode_words(positions: DataFrame, ranks: bytes) -> DataFrame:
+    """Per block and bucket, how many ids each listed word has and the ids; `digest` names the list.
 
-    One shuffle brings equal words together in order, so each is encoded once, when it first
-    appears, and its ids go to every block that asked. Rows stream through: a word that many
-    blocks hold takes no more memory than another.
+    All lists of a bucket meet in one task, which encodes each distinct word once. It holds the
+    words of one bucket at a time; a word that many blocks hold takes no more memory than another.
     """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.filter(batch.column(batch.schema.get_field_index("__bucket")).is_valid())
+            yield pa.RecordBatch.from_arrays(
+                [lists.column(lists.schema.get_field_index(c)) for c in ("__block", "__bucket", "__words")],
+                names=["block", "bucket", "words"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
-        last, own = None, b""
+
+        class Encoded(dict):
+            def __missing__(self, word: str) -> bytes:
+                ids = self[word] = np.array(coder.encode_ordinary(word), "<u4").tobytes()
+                return ids
+
+        pack = zstandard.ZstdCompressor(level=3).compress
+        unpack = zstandard.ZstdDecompressor().decompress
+        current, known = None, Encoded()
         for batch in batches:
-            ids = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, own = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
-                ids.append(own)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], names=["block", "at", "ids"])
-    ordered = asked.select("block", "at", "word").repartition("word").sortWithinPartitions("word")
-    return ordered.mapInArrow(run, "block long, at int, ids binary")
+            digests, counts, ids = [], [], []
+            for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                if bucket != current:
+                    current, known = bucket, Encoded()
+                own = [known[word] for word in json.loads(unpack(words))]
+                digests.append(zlib.crc32(words))
+                counts.append(pack(np.fromiter((len(i) // 4 for i in own), "<u4", len(own)).tobytes()))
+                ids.append(pack(b"".join(own)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(digests, pa.int64()), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
+                names=["block", "bucket", "digest", "counts", "ids"])
+
+    lists = positions.mapInArrow(pick, "block long, bucket int, words binary")
+    return lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        run, "block long, bucket int, digest long, counts binary, ids binary")
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -120,36 +150,48 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
 
     NULL and empty texts give an empty list. Rows are encoded one by one, so repeated rows and
     keys give as many results. Kept columns named `tokens` give way to the new one.
+
+    `docs` should come from files or a checkpoint. If it does not, and a lost executor makes Spark
+    compute a block again from rows in another order, the job ends in an error.
     """
     keep = [c for c in keep if c != "tokens"]
-    positions = stored(pretoken_positions(docs, text, keep, ranks), "pretokens")
-    asked = positions.where(F.col("__words").isNotNull()).select(F.col("__block").alias("block"),
-                                                                F.posexplode("__words").alias("at", "word"))
-    answers = encode_words(asked, ranks)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both uses below read the same shuffle, so texts are cut once and positions are kept once.
+    positions = pretoken_positions(docs, text, keep, ranks, buckets).repartition("__block")
+    answers = encode_words(positions, ranks)
     schema = StructType([StructField(c, positions.schema[c].dataType) for c in keep]
                         + [StructField("tokens", ArrayType(IntegerType()))])
 
-    def assemble(rows: pa.Table, words: pa.Table) -> pa.Table:
+    def assemble(rows: pa.Table, answered: pa.Table) -> pa.Table:
         first = max(read_ranks(ranks).values(), default=-1) + 1
-        order = np.argsort(words.column("at").to_numpy())
-        own = words.column("ids").combine_chunks().take(pa.array(order)).to_pylist()
-        ids = np.concatenate([np.arange(first, dtype="<u4"), np.frombuffer(b"".join(own), "<u4")])
-        sizes = np.concatenate([np.ones(first, np.int64), np.fromiter((len(i) // 4 for i in own), np.int64, len(own))])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         unpack = zstandard.ZstdDecompressor().decompress
+        is_list = rows.column("__bucket").is_valid()
+        lists, rows = rows.filter(is_list).select(["__bucket", "__at", "__words"]).to_pylist(), rows.filter(pc.invert(is_list))
+        found = {a["bucket"]: a for a in answered.to_pylist()}
+        if {r["__bucket"]: zlib.crc32(r["__words"]) for r in lists} != {b: a["digest"] for b, a in found.items()}:
+            raise RuntimeError("a block of documents changed while its words were encoded; store the documents first")
+        # Ids of all codes one after another: tokens stand for themselves, then the words bucket by bucket.
+        codes, counts, ids = [np.arange(first)], [np.ones(first, np.int64)], [np.arange(first, dtype="<u4")]
+        for row in lists:
+            answer = found[row["__bucket"]]
+            codes.append(first + np.cumsum(np.frombuffer(unpack(row["__at"]), "<u4"), dtype=np.int64))
+            counts.append(np.frombuffer(unpack(answer["counts"]), "<u4").astype(np.int64))
+            ids.append(np.frombuffer(unpack(answer["ids"]), "<u4"))
+        codes, counts, ids = map(np.concatenate, (codes, counts, ids))
+        sizes, starts = np.empty_like(counts), np.empty_like(counts)
+        sizes[codes], starts[codes] = counts, np.cumsum(counts) - counts
         parts = []
         for at in range(0, rows.num_rows, 256):
-            part, lists = rows.slice(at, 256), []
+            part, tokens = rows.slice(at, 256), []
             for packed in part.column("__codes").to_pylist():
-                codes = np.frombuffer(unpack(packed), "<u4")
-                size = sizes[codes]
+                own = np.frombuffer(unpack(packed), "<u4")
+                size = sizes[own]
                 begin = np.cumsum(size) - size
-                lists.append(ids[np.arange(size.sum()) + np.repeat(starts[codes] - begin, size)].tobytes())
-            parts.append(part.select(keep).append_column("tokens", id_lists(lists)))
+                tokens.append(ids[np.arange(size.sum()) + np.repeat(starts[own] - begin, size)].tobytes())
+            parts.append(part.select(keep).append_column("tokens", id_lists(tokens)))
         return pa.concat_tables(parts or [rows.select(keep).append_column("tokens", id_lists([]))])
 
-    documents = positions.where(F.col("__codes").isNotNull()).drop("__words")
-    return documents.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+    return positions.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode_tokens(rows: DataFrame, ranks: bytes, keep: Sequence[str], tokens: str = "tokens") -> DataFrame:
