@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from outreach.llm.token_files import id_lists
-from outreach.llm.vocabularies import read_ranks, tokenizer_file
+from outreach.llm.vocabularies import read_ranks, split_at_spaces, tokenizer_file
 from outreach.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
@@ -29,18 +30,45 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 24 << 20
 
 
-class WordCodes(dict):
-    """Pre-token to code: its token id if it is a token, else a number past all ids, given in
-    order of appearance."""
+class BlockCodes(dict):
+    """Codes of the text units of a block: what stands after a single space, up to the next one.
+
+    A pre-token that is a token has its id as code, any other a number past all ids, given in
+    order of appearance. Such a space starts a pre-token in any context, so a unit is cut once.
+    """
 
     def __init__(self, tokens: dict[str, int], first: int):
-        super().__init__(tokens)
-        self.first, self.words = first, []
+        super().__init__()
+        import regex
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.tokens, self.first = tokens, first
+        self.codes: dict[str, int] = {}
+
+    def _code(self, word: str) -> int:
+        code = self.tokens.get(word)
+        return self.first + self.codes.setdefault(word, len(self.codes)) if code is None else code
+
+    def cut(self, text: str) -> bytes:
+        return array("I", map(self._code, self.split(text))).tobytes()
+
+    def __missing__(self, unit: bytes) -> bytes:
+        codes = self[unit] = self.cut(" " + unit.decode())
+        return codes
+
+    def of(self, text: bytes) -> bytes:
+        """The codes of a whole text as 32-bit integers."""
+        first, *units = split_at_spaces(text)
+        return self.cut(first.decode()) + b"".join(map(self.__getitem__, units))
 
-    def __missing__(self, word: str) -> int:
-        code = self[word] = self.first + len(self.words)
-        self.words.append(word)
-        return code
+
+def pack_numbers(numbers: bytes) -> bytes:
+    """32-bit integers, compressed with all first bytes together, then all second bytes, and so on."""
+    return zstandard.compress(np.frombuffer(numbers, "u1").reshape(-1, 4).T.tobytes(), 3)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: bytes, buckets: int) -> DataFrame:
@@ -52,22 +80,20 @@ def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: b
         StructField("__bucket", IntegerType()), StructField("__at", BinaryType()), StructField("__words", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
         from pyspark import TaskContext
-        split = regex.compile(SPLIT_PATTERN).findall
         table = read_ranks(ranks)
         tokens = {t.decode(): i for t, i in table.items() if _is_text(t)}
         first = max(table.values(), default=-1) + 1
-        pack = zstandard.ZstdCompressor(level=3).compress
-        block, size, codes, last = TaskContext.get().partitionId() << 32, 0, WordCodes(tokens, first), None
+        block, size, codes, last = TaskContext.get().partitionId() << 32, 0, BlockCodes(tokens, first), None
 
         def close() -> pa.RecordBatch:
-            dealt: dict[int, list[int]] = {}
-            for at, word in enumerate(codes.words):
+            new_words, dealt = list(codes.codes), {}
+            for at, word in enumerate(new_words):
                 dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(at)
             own = [pa.nulls(len(dealt), c.type) for c in last.columns[:len(keep)]]
-            places = [pack(np.diff(np.array(at, "<u4"), prepend=np.uint32(0)).tobytes()) for at in dealt.values()]
-            words = [pack(json.dumps([codes.words[i] for i in at], ensure_ascii=False).encode()) for at in dealt.values()]
+            places = [pack_numbers(np.diff(np.array(at, "<u4"), prepend=np.uint32(0)).tobytes()) for at in dealt.values()]
+            words = [zstandard.compress(json.dumps([new_words[i] for i in at], ensure_ascii=False).encode(), 3)
+                     for at in dealt.values()]
             return pa.RecordBatch.from_arrays(
                 [*own, pa.array([block] * len(dealt)), pa.nulls(len(dealt), pa.binary()), pa.array(dealt, pa.int32()),
                  pa.array(places, pa.binary()), pa.array(words, pa.binary())], names=schema.names)
@@ -75,21 +101,19 @@ def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: b
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                packed = []
-                for value in part.column(part.schema.get_field_index(text)).to_pylist():
-                    words = split(value) if value else []
-                    packed.append(pack(np.fromiter(map(codes.__getitem__, words), "<u4", len(words))))
-                    size += len(value or "")
+                texts = part.column(part.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
+                packed = [pack_numbers(codes.of(value) if value else b"") for value in texts]
+                size += sum(len(value or b"") for value in texts)
                 none = pa.nulls(len(packed), pa.binary())
                 last = pa.RecordBatch.from_arrays(
                     [*(part.column(part.schema.get_field_index(c)) for c in keep), pa.array([block] * len(packed)),
                      pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.int32()), none, none], names=schema.names)
                 yield last
                 if size > BLOCK_BYTES:
-                    if codes.words:
+                    if codes.codes:
                         yield close()
-                    block, size, codes = block + 1, 0, WordCodes(tokens, first)
-        if codes.words:
+                    block, size, codes = block + 1, 0, BlockCodes(tokens, first)
+        if codes.codes:
             yield close()
 
     return source.mapInArrow(run, schema)
@@ -124,18 +148,16 @@ def encode_words(positions: DataFrame, ranks: bytes) -> DataFrame:
                 ids = self[word] = np.array(coder.encode_ordinary(word), "<u4").tobytes()
                 return ids
 
-        pack = zstandard.ZstdCompressor(level=3).compress
-        unpack = zstandard.ZstdDecompressor().decompress
         current, known = None, Encoded()
         for batch in batches:
             digests, counts, ids = [], [], []
             for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if bucket != current:
                     current, known = bucket, Encoded()
-                own = [known[word] for word in json.loads(unpack(words))]
+                own = [known[word] for word in json.loads(zstandard.decompress(words))]
                 digests.append(zlib.crc32(words))
-                counts.append(pack(np.fromiter((len(i) // 4 for i in own), "<u4", len(own)).tobytes()))
-                ids.append(pack(b"".join(own)))
+                counts.append(pack_numbers(np.fromiter((len(i) // 4 for i in own), "<u4", len(own)).tobytes()))
+                ids.append(pack_numbers(b"".join(own)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(digests, pa.int64()), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
                 names=["block", "bucket", "digest", "counts", "ids"])
@@ -164,7 +186,6 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
 
     def assemble(rows: pa.Table, answered: pa.Table) -> pa.Table:
         first = max(read_ranks(ranks).values(), default=-1) + 1
-        unpack = zstandard.ZstdDecompressor().decompress
         is_list = rows.column("__bucket").is_valid()
         lists, rows = rows.filter(is_list).select(["__bucket", "__at", "__words"]).to_pylist(), rows.filter(pc.invert(is_list))
         found = {a["bucket"]: a for a in answered.to_pylist()}
@@ -174,9 +195,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
         codes, counts, ids = [np.arange(first)], [np.ones(first, np.int64)], [np.arange(first, dtype="<u4")]
         for row in lists:
             answer = found[row["__bucket"]]
-            codes.append(first + np.cumsum(np.frombuffer(unpack(row["__at"]), "<u4"), dtype=np.int64))
-            counts.append(np.frombuffer(unpack(answer["counts"]), "<u4").astype(np.int64))
-            ids.append(np.frombuffer(unpack(answer["ids"]), "<u4"))
+            codes.append(first + np.cumsum(unpack_numbers(row["__at"]), dtype=np.int64))
+            counts.append(unpack_numbers(answer["counts"]).astype(np.int64))
+            ids.append(unpack_numbers(answer["ids"]))
         codes, counts, ids = map(np.concatenate, (codes, counts, ids))
         sizes, starts = np.empty_like(counts), np.empty_like(counts)
         sizes[codes], starts[codes] = counts, np.cumsum(counts) - counts
@@ -184,7 +205,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
         for at in range(0, rows.num_rows, 256):
             part, tokens = rows.slice(at, 256), []
             for packed in part.column("__codes").to_pylist():
-                own = np.frombuffer(unpack(packed), "<u4")
+                own = unpack_numbers(packed)
                 size = sizes[own]
                 begin = np.cumsum(size) - size
                 tokens.append(ids[np.arange(size.sum()) + np.repeat(starts[own] - begin, size)].tobytes())
@@ -194,6 +215,27 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
     return positions.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
+def join_lists(values: pa.Array, lists: pa.Array, separator: bytes = b"") -> pa.Array:
+    """Per list of numbers, the `values` they stand for, joined. NULL lists give empty bytes."""
+    ends = lists.offsets.to_numpy().astype(np.int64)
+    numbers = lists.values.slice(ends[0], ends[-1] - ends[0])
+    found = pa.LargeListArray.from_arrays(pa.array(ends - ends[0]), values.take(numbers))
+    return pc.binary_join(found, pa.scalar(separator, pa.large_binary()))
+
+
+def token_table(ranks: bytes) -> pa.Array:
+    """Token bytes by id; ids without a token are NULL."""
+    table = {i: t for t, i in read_ranks(ranks).items()}
+    return pa.array([table.get(i) for i in range(max(table, default=-1) + 1)], pa.large_binary())
+
+
+def decode_lists(table: pa.Array, lists: pa.Array) -> pa.Array:
+    texts = join_lists(table, lists)
+    if texts.null_count:
+        raise ValueError("a token id has no entry in the rank table")
+    return texts
+
+
 def decode_tokens(rows: DataFrame, ranks: bytes, keep: Sequence[str], tokens: str = "tokens") -> DataFrame:
     """The columns `keep` and `decoded`, the bytes that each row's token ids stand for.
 
@@ -204,28 +246,45 @@ def decode_tokens(rows: DataFrame, ranks: bytes, keep: Sequence[str], tokens: st
     source = rows.select(*dict.fromkeys([*keep, tokens]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {i: t for t, i in read_ranks(ranks).items()}
+        table = token_table(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [b"".join(map(table.__getitem__, ids or ()))
-                         for ids in part.column(part.schema.get_field_index(tokens)).to_pylist()]
+                texts = decode_lists(table, part.column(part.schema.get_field_index(tokens)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(part.schema.get_field_index(c)) for c in keep), pa.array(texts, pa.binary())],
+                    [*(part.column(part.schema.get_field_index(c)) for c in keep), texts.cast(pa.binary())],
                     names=[*keep, "decoded"])
     return source.mapInArrow(run, StructType([source.schema[c] for c in keep] + [StructField("decoded", BinaryType())]))
 
 
+def token_digests(rows: DataFrame, ranks: bytes, key: str = "doc_id", tokens: str = "tokens") -> DataFrame:
+    """Per row its key, number of ids, and SHA-256 of the ids in decimal and of the decoded bytes."""
+    source = rows.select(key, tokens)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_table(ranks)
+        decimals = pa.array([str(i).encode() for i in range(len(table))], pa.large_binary())
+
+        def hashes(texts: pa.Array) -> pa.Array:
+            return pa.array([sha256(t).hexdigest() for t in texts.to_pylist()], pa.string())
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                own, lists = batch.slice(at, 256).columns
+                yield pa.RecordBatch.from_arrays(
+                    [own, pc.fill_null(pc.list_value_length(lists), 0).cast(pa.int64()),
+                     hashes(join_lists(decimals, lists, b" ")), hashes(decode_lists(table, lists))],
+                    names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+    return source.mapInArrow(run, StructType([
+        source.schema[key], StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
+        StructField("decoded_sha256", StringType())]))
+
+
 def document_byte_pairs(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of ids and of decoded bytes tell whether
     two runs, or the corpus and its tokens, agree."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = encode_texts(read_table(spark, base, "documents"), ranks)
-    joined = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    digests = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                             F.sha2(joined, 256).alias("ids_sha256"), "tokens")
-    decoded = decode_tokens(digests, ranks, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(encode_texts(read_table(spark, base, "documents"), ranks), ranks)
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
