@@ -22,6 +22,7 @@ from outreach.plans import intake
 from outreach.plans.portfolio import mobile_array, one_row_per_account, read_portfolio, valid_phone_array
 from outreach.spec import DEFAULT_AS_OF
 from outreach.sources.tables import CALL_LOG, DIRECTORY, SEND_LOG, read_table
+from outreach.sources.versions import publish, read_newest
 
 CHANNELS: tuple[str, ...] = ("IVR", "SMS", "EMAIL", "BOT")
 
@@ -177,7 +178,7 @@ def merge_effective(target: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(in_target, F.col("t.ciudad")).alias("ciudad"),
         F.when(in_target, F.col("t.depto")).alias("depto"),
         F.when(in_target, F.col("t.tipodato")).otherwise(F.lit("telefono")).alias("tipodato"),
-        F.coalesce(F.col("u.last_effective"), F.col("t.last_effective")).alias("last_effective"),
+        F.greatest("u.last_effective", "t.last_effective").alias("last_effective"),
         F.when(in_target, F.coalesce(F.col("t.origin"), F.lit("directory"))).otherwise(F.lit("calls")).alias("origin"),
     )
 
@@ -195,14 +196,13 @@ def directory_upsert_effective(spark: SparkSession, base: str) -> DataFrame:
     return merge_effective(target, effective_updates(fb.call_results(spark, base))).select(*UPSERT_COLUMNS)
 
 
-def upsert_directory_table(spark: SparkSession, table_path: str, updates: DataFrame, version: str) -> str:
-    """Apply the upsert to a stored directory table and publish a new version folder.
+def upsert_directory_table(spark: SparkSession, root: str, updates: DataFrame) -> int:
+    """Merge `updates` into the newest version of the stored directory and publish the result.
 
-    The table is read, merged and written next to it as `<table_path>_v<version>`; readers
-    take the latest version. Rerunning with the same updates yields the same rows.
+    The first call starts from an existing version (see `outreach.sources.versions`). Inserts of
+    earlier merges stay, and applying the same updates again gives the same rows.
     """
-    current = spark.read.parquet(table_path)
-    merged = merge_effective(current, updates)
-    out = f"{table_path.rstrip('/')}_v{version}"
-    merged.write.mode("errorifexists").parquet(out)
-    return out
+    current = read_newest(spark, root)
+    if current is None:
+        raise ValueError(f"no directory has been published to {root}")
+    return publish(merge_effective(current, updates), root)

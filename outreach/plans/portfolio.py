@@ -21,6 +21,7 @@ from outreach.operators.dedup import keep_lowest, top_n_per_key
 from outreach.operators.ordering import with_read_position
 from outreach.plans.campaigns import PORTFOLIO_COLUMNS, raw_tiebreak
 from outreach.sources.tables import AUTO_PORTFOLIO, RETAIL_PORTFOLIO, TELECOM_PORTFOLIO, read_table
+from outreach.sources.versions import publish, read_newest
 
 PHONES = rules.TELECOM_PHONE_COLUMNS
 
@@ -289,17 +290,20 @@ def debtor_master(spark: SparkSession, base: str) -> DataFrame:
 TRACKED: tuple[str, ...] = ("marca", "origen", "Mod_init_cta", "descuento", "tipo_pago")
 
 
-def account_history(portfolio: DataFrame) -> DataFrame:
-    """Versions of each account's tracked attributes over assignment dates (type-2 history)."""
-    rows = portfolio.withColumn("acct", tx.campaign_account("cuenta")) \
+def daily_states(portfolio: DataFrame) -> DataFrame:
+    """The lowest row of each account and assignment date, with all its columns."""
+    rows = portfolio.select(*PORTFOLIO_COLUMNS).withColumn("acct", tx.campaign_account("cuenta")) \
         .withColumn("day", dt.parse_date("fecha_asignacion")).where(F.col("day").isNotNull())
-    daily = keep_lowest(rows, ["acct", "day"], raw_tiebreak())
+    return keep_lowest(rows, ["acct", "day"], raw_tiebreak())
+
+
+def account_versions(states: DataFrame) -> DataFrame:
+    """Versions of each account's tracked attributes over assignment dates (type-2 history)."""
     w = Window.partitionBy("acct").orderBy("day")
     tracked = F.struct(*[F.col(c) for c in TRACKED])
-    starts = daily.withColumn("__prev", F.lag(tracked).over(w)).where(
+    starts = states.withColumn("__prev", F.lag(tracked).over(w)).where(
         F.col("__prev").isNull() | ~tracked.eqNullSafe(F.col("__prev")))
-    wv = Window.partitionBy("acct").orderBy("day")
-    versions = starts.withColumn("valid_to", F.lead("day").over(wv))
+    versions = starts.withColumn("valid_to", F.lead("day").over(w))
     return versions.select(
         F.col("acct").alias("cuenta"), F.col("day").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"), *TRACKED)
@@ -307,27 +311,16 @@ def account_history(portfolio: DataFrame) -> DataFrame:
 
 def account_history_scd(spark: SparkSession, base: str) -> DataFrame:
     """Versioned history of account attributes with validity intervals and a current flag."""
-    return account_history(read_portfolio(spark, base))
+    return account_versions(daily_states(read_portfolio(spark, base)))
 
 
-def upsert_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge a new portfolio snapshot into an existing history table.
+def upsert_history(spark: SparkSession, states_root: str, history_root: str, snapshot: DataFrame) -> None:
+    """Merge a portfolio snapshot into the stored daily states and publish the history they give.
 
-    Accounts whose tracked values changed get their open version closed at the snapshot's
-    date and a new current version; unchanged and absent accounts keep their versions.
-    Rebuilding from history rows plus the snapshot keeps the result identical to a full
-    rebuild, so re-applying a snapshot is harmless.
+    The states keep every assignment date, so snapshots may come late, twice or in any order:
+    the history always equals one built from all snapshots at once.
     """
-    as_rows = history.select(
-        F.col("cuenta").alias("acct"), F.col("valid_from").alias("day"), *TRACKED)
-    snap = snapshot.withColumn("acct", tx.campaign_account("cuenta")) \
-        .withColumn("day", dt.parse_date("fecha_asignacion")).where(F.col("day").isNotNull())
-    snap = keep_lowest(snap.select("acct", "day", *TRACKED), ["acct", "day"], list(TRACKED))
-    combined = keep_lowest(as_rows.unionByName(snap), ["acct", "day"], list(TRACKED))
-    w = Window.partitionBy("acct").orderBy("day")
-    tracked = F.struct(*[F.col(c) for c in TRACKED])
-    starts = combined.withColumn("__prev", F.lag(tracked).over(w)).where(
-        F.col("__prev").isNull() | ~tracked.eqNullSafe(F.col("__prev")))
-    versions = starts.withColumn("valid_to", F.lead("day").over(w))
-    return versions.select(F.col("acct").alias("cuenta"), F.col("day").alias("valid_from"), "valid_to",
-                           F.col("valid_to").isNull().alias("is_current"), *TRACKED)
+    stored = read_newest(spark, states_root)
+    rows = snapshot.select(*PORTFOLIO_COLUMNS)
+    publish(daily_states(rows if stored is None else stored.select(*PORTFOLIO_COLUMNS).unionByName(rows)), states_root)
+    publish(account_versions(read_newest(spark, states_root)), history_root)

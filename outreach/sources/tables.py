@@ -16,6 +16,7 @@ CALL_LOG = "call_log"
 SEND_LOG = "send_log"
 DIRECTORY = "directory"
 AGENT_LOGINS = "agent_logins"
+PAYMENTS = "payments"
 
 
 def table_path(base: str, name: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from outreach import rules
 from outreach.functions import dates as dt
 from outreach.plans import feedback as fb
+from outreach.sources.versions import publish
 from outreach.streaming.upsert_table import batch_writer, read_latest
 
 CALL_LOG_SCHEMA = StructType(
@@ -164,3 +165,9 @@ def closed_days(totals: DataFrame, latest_file_time, lateness_days: int) -> Data
     """Days whose lateness allowance has passed at `latest_file_time`: safe to publish."""
     deadline = F.date_add(F.col("day"), 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(lateness_days))
     return totals.where(deadline < F.lit(latest_file_time).cast("timestamp_ntz"))
+
+
+def publish_closed_days(spark: SparkSession, table_path: str, published_root: str, latest_file_time,
+                        lateness_days: int) -> int:
+    """Publish the totals of all days closed at `latest_file_time`; later days wait for a later call."""
+    return publish(closed_days(read_daily_totals(spark, table_path), latest_file_time, lateness_days), published_root)
