@@ -18,6 +18,7 @@ from outreach.plans import campaigns as cp
 from outreach.plans.campaigns import audience, prepare_telecom, raw_tiebreak
 from outreach.plans.portfolio import mobile_array, read_portfolio
 from outreach.session import checkpoint_root
+from outreach.sources.delimited import replace_folder
 from outreach.spec import DEFAULT_IVR_SPEC, DEFAULT_SPEC, CampaignSpec
 
 # ---------------------------------------------------------------- messages
@@ -236,7 +237,11 @@ def daily_lists(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR
     executor does not re-read it.
     """
     checkpoint_root(spark)
-    prepared = cp.read_prepared(spark, base).checkpoint(eager=True)
+    return lists_from(cp.read_prepared(spark, base).checkpoint(eager=True), spec)
+
+
+def lists_from(prepared: DataFrame, spec: CampaignSpec) -> dict[str, DataFrame]:
+    """The SMS, email, IVR and voice-bot lists of prepared accounts."""
     sms_spec = spec.with_(line_class="Celular")
     return {
         "sms": cp.sms_layout(cp.sms_rows_from(prepared, sms_spec), sms_spec),
@@ -272,29 +277,14 @@ def daily_campaign_run(spark: SparkSession, base: str, spec: CampaignSpec = DEFA
     return daily_summary(daily_lists(spark, base, spec))
 
 
-def write_daily_run(spark: SparkSession, lists: dict[str, DataFrame], out_root: str, spec: CampaignSpec,
-                    run_id: str) -> dict[str, str]:
-    """Write one dated folder per channel, publishing each only when it is complete.
+def write_daily_run(spark: SparkSession, lists: dict[str, DataFrame], out_root: str, spec: CampaignSpec) -> dict[str, str]:
+    """Write each list to `<out_root>/<channel>/<yyyyMMdd>`, published only when it is complete.
 
-    Each list is written to a staging folder named for this run and then renamed to the
-    day's folder. A rerun for the same day moves the earlier folder aside (suffixed with
-    the new run id, nothing is deleted) before publishing, so readers see either the old or
-    the new list, and a failed channel leaves no partial day folder.
+    A rerun for the same day puts its lists in the place of the earlier ones, which are moved
+    aside. A failed channel leaves the day's folder as it was.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    day = spec.as_of.strftime("%Y%m%d")
     written = {}
-    for ch, df in lists.items():
-        final = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{ch}/{day}")
-        staging = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{ch}/_staging_{day}_{run_id}")
-        fs = final.getFileSystem(conf)
-        df.write.mode("errorifexists").option("header", True).csv(staging.toString())
-        if fs.exists(final):
-            replaced = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{ch}/_replaced_{day}_{run_id}")
-            if not fs.rename(final, replaced):
-                raise RuntimeError(f"could not move aside {final}")
-        if not fs.rename(staging, final):
-            raise RuntimeError(f"could not publish {final}")
-        written[ch] = final.toString()
+    for channel, rows in lists.items():
+        written[channel] = f"{out_root.rstrip('/')}/{channel}/{spec.as_of:%Y%m%d}"
+        replace_folder(spark, written[channel], rows.write.option("header", True).csv)
     return written

@@ -189,7 +189,6 @@ EMAIL_COLUMNS: tuple[str, ...] = (
     "Canal", "Dato_Contacto", "descuento", "Edad_Mora", "CRM", "Form_Moneda", "Nombre_Completo",
     "Referencia", "Cuenta", "marca2", "B", "C",
 )
-EMAIL_SORT: tuple[str, ...] = ("CRM", "Dato_Contacto", "Edad_Mora", "Canal")
 
 
 def email_rows(prepared_audience: DataFrame) -> DataFrame:
@@ -206,7 +205,8 @@ def telecom_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_S
     return email_list_from(read_prepared(spark, base), spec)
 
 
-def email_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
+def email_list_from(prepared: DataFrame, spec: CampaignSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The email list of prepared accounts, with the prepared columns named in `extra` at its end."""
     rows = email_rows(prepared.where(audience(prepared, spec)))
     return rows.select(
         fl.email_channel(F.col("email")).alias("Canal"),
@@ -221,13 +221,12 @@ def email_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
         F.col("marca2"),
         F.lit("CONTEO").alias("B"),
         F.lit("FORMULA").alias("C"),
+        *extra,
     )
 
 
 # ---------------------------------------------------------------- IVR and dialer
 
-IVR_SORT: tuple[str, ...] = ("MONTO_INICIAL", "TITLE", "PHONE NUMBER", "FIRST NAME", "FECHA_CONTACTO")
-
 
 def ivr_rows(spark: SparkSession, base: str, spec: CampaignSpec, restage: bool = True) -> DataFrame:
     return ivr_rows_from(read_prepared(spark, base, restage), spec)
@@ -272,9 +271,6 @@ def ivr_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
     )
 
 
-DIALER_SORT: tuple[str, ...] = ("DEUDA", "CRM Origen", "Telefono 1", "Marca", "FECHA_CONTACTO")
-
-
 def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_DIALER_SPEC) -> DataFrame:
     """Predictive-dialer list: one row per phone for the chosen due dates.
 

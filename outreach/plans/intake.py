@@ -17,6 +17,8 @@ from outreach.functions import phones as ph
 from outreach.functions import text as tx
 from outreach.operators.dedup import keep_lowest
 from outreach.operators.ordering import with_read_position
+from outreach.session import checkpoint_root
+from outreach.sources.delimited import replace_folder, write_delimited
 from outreach.sources.tables import ASSIGNMENT_RAW, DIRECTORY, read_table
 
 N_FIELDS = 56
@@ -167,8 +169,9 @@ def assignment_classify(spark: SparkSession, base: str) -> DataFrame:
 
 def write_classified(classified: DataFrame, path: str, sep: str = ";") -> None:
     """One folder per subset (`subset=castigo|BSCS` ...), parts sorted by origin."""
-    (classified.sortWithinPartitions("subset", field(3), "source_row")
-     .write.mode("overwrite").partitionBy("subset").option("header", True).option("sep", sep).csv(path))
+    writer = (classified.sortWithinPartitions("subset", field(3), "source_row")
+              .write.partitionBy("subset").option("header", True).option("sep", sep))
+    replace_folder(classified.sparkSession, path, writer.csv)
 
 
 def current_accounts_from(repaired: DataFrame) -> DataFrame:
@@ -279,3 +282,56 @@ def directory_mobiles(spark: SparkSession, base: str) -> DataFrame:
     """Mobile lines per account from the whole directory folder tree, with the dialer's
     next-account form (account followed by `-`)."""
     return directory_mobiles_from(read_table(spark, base, DIRECTORY))
+
+
+# ---------------------------------------------------------------- the whole intake
+
+LOAD_OUTPUTS: dict[str, str] = {"load|valid": "Cargue", "load|active": "Multimarca_Cargue", "load|rejects": "Errores"}
+SUBSETS: tuple[str, ...] = (f"resto|{MULTI_ORIGIN}", f"castigo|{MULTI_ORIGIN}", *[
+    f"castigo|{name}" for name in dict.fromkeys([*ORIGIN_PAIRS, *ORIGIN_PAIRS.values()])])
+
+
+def intake_outputs(repaired: DataFrame) -> dict[str, DataFrame]:
+    """Every output of an assignment by name: three load files, eight subsets and the directory.
+
+    A row whose written-off flag is missing is in the valid load but not in the active one.
+    """
+    load, classified = assignment_load_from(repaired), classify_assignment(repaired)
+    outputs = {name: load.where(F.col("route") == route).drop("route") for name, route in LOAD_OUTPUTS.items()}
+    outputs["load|active"] = outputs["load|active"].where(F.col("`[WriteOffMark?]`").isNotNull())
+    outputs |= {name: classified.where(F.col("subset") == name).drop("subset") for name in SUBSETS}
+    return outputs | {"directory": directory_extract_from(repaired)}
+
+
+def _output_account(name: str) -> Column:
+    if name == "directory":
+        return F.col("cuenta")
+    return tx.intake_id("`[AccountAccountCode?]`") if name in LOAD_OUTPUTS else F.col("54_")
+
+
+def intake_counts(outputs: dict[str, DataFrame]) -> DataFrame:
+    """Rows and distinct accounts of every output, also of empty ones, to reconcile the intake."""
+    counts = None
+    for name, rows in outputs.items():
+        one = rows.select(F.nullif(_output_account(name), F.lit("")).alias("account")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("account").alias("accounts"))
+        one = one.select(F.lit(name).alias("output"), "rows", "accounts")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def assignment_intake_run(spark: SparkSession, base: str, out_root: str | None = None, parts: int = 4) -> DataFrame:
+    """A new assignment file from repair to reconciled outputs.
+
+    The file is repaired once and kept in the checkpoint folder. With `out_root` every output is
+    written to its own folder there, `;`-separated with a header, sorted by origin (the directory by
+    phone); a rerun replaces them. Returns one row per output with its rows and distinct accounts.
+    """
+    checkpoint_root(spark)
+    outputs = intake_outputs(repair_raw_assignment(spark, base).checkpoint())
+    if out_root is not None:
+        for name, rows in outputs.items():
+            order = {"directory": ["dato", "cuenta"]}.get(
+                name, ["CRM Origen" if name in LOAD_OUTPUTS else field(3), "source_row"])
+            write_delimited(rows, f"{out_root.rstrip('/')}/{name.replace('|', '-')}", parts, order, sep=";", label=name.replace("|", " "))
+    return intake_counts(outputs)

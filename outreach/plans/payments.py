@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from outreach.functions import dates as dt
 from outreach.functions import text as tx
+from outreach.operators import filters as fl
+from outreach.plans import campaigns as cp
+from outreach.plans.campaign_reports import lists_from
 from outreach.plans.engagement import touch_events
 from outreach.plans.portfolio import net_units, one_row_per_account, read_portfolio
 from outreach.sources.tables import AUTO_PORTFOLIO, PAYMENTS, RETAIL_PORTFOLIO, read_table
-from outreach.spec import DEFAULT_AS_OF
+from outreach.session import checkpoint_root
+from outreach.spec import DEFAULT_AS_OF, DEFAULT_IVR_SPEC, CampaignSpec
 
 PAYMENT_KEY: tuple[str, ...] = ("obligacion", "identificacion", "fecha", "valor", "asesor")
 MONEY = "decimal(28,2)"
@@ -121,3 +125,41 @@ def recovery_curve(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
                          F.sum("amount").over(so_far).cast(MONEY).alias("recovered"))
     rate = F.when(F.col("net_total") != 0, F.col("recovered").cast("double") / F.col("net_total"))
     return curve.withColumn("rate", rate)
+
+
+def campaigns_after_payments(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One row per telecom account with what it paid from its assignment to the run day, its
+    payment type after that, and whether the payments take it off the campaigns.
+
+    Accounts without a readable assignment date count all payments up to the run day.
+    """
+    accounts = one_row_per_account(read_portfolio(spark, base))
+    blank = tx.is_blank("tipo_pago")
+    accounts = accounts.select(
+        F.col("acct").alias("cuenta"), dt.parse_date("fecha_asignacion").alias("assigned"),
+        net_units(accounts).alias("net"), F.when(blank, "Sin Pago").otherwise(F.col("tipo_pago")).alias("delivered"))
+    in_time = (F.col("paid_on") <= dt.as_of_date(as_of)) & F.coalesce(F.col("paid_on") >= F.col("assigned"), F.lit(True))
+    payments = daily_telecom_payments(spark, base)
+    joined = accounts.join(payments, (F.col("cuenta") == F.col("account")) & in_time, "left")
+    sums = joined.groupBy("cuenta", "assigned", "net", "delivered").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid"), F.max("paid_on").alias("last_payment"))
+    settled = (F.col("paid") > 0) & F.coalesce(F.col("paid") >= F.col("net"), F.lit(False))
+    in_part = (F.col("paid") > 0) & (F.col("delivered") != "Pago Total")
+    typed = sums.withColumn("payment_type", F.when(settled, "Pago Total").when(in_part, "Pago Parcial")
+                            .otherwise(F.col("delivered")))
+    return typed.select("cuenta", "assigned", "net", "paid", (F.col("net") - F.col("paid")).cast(MONEY).alias("balance"),
+                        "last_payment", "payment_type", (~fl.unpaid("payment_type")).alias("excluded"))
+
+
+def lists_after_payments(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR_SPEC) -> dict[str, DataFrame]:
+    """The day's SMS, email, IVR and voice-bot lists without the accounts that have paid.
+
+    `campaign_reports.write_daily_run` writes them, one dated folder per list.
+    """
+    checkpoint_root(spark)
+    status = campaigns_after_payments(spark, base, spec.as_of).where("NOT excluded").select(
+        F.col("cuenta").alias("__acct"), "payment_type")
+    portfolio = read_portfolio(spark, base)
+    owing = portfolio.join(status, tx.campaign_account("cuenta") == F.col("__acct")).withColumn(
+        "tipo_pago", F.col("payment_type")).select(*cp.PORTFOLIO_COLUMNS)
+    return lists_from(cp.prepare_telecom(owing).checkpoint(), spec)

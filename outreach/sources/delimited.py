@@ -8,15 +8,49 @@ Hadoop FileSystem API so the same code works on local disks and shared storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from outreach.operators.ordering import contiguous_batches, with_read_position
 
 
+# Quotes inside quoted values are doubled, so quotes and backslashes come back as they were.
+_AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def plain_path(url: str) -> Column:
+    """File paths and names as they are: Spark gives them as URLs, where a space is `%20` and a plus
+    sign stands for itself."""
+    return F.url_decode(F.replace(F.col(url), F.lit("+"), F.lit("%2B")))
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a new folder, then put it in the place of `folder`.
+
+    Readers see the old files or the new ones, never a part. What lay there before is moved
+    aside to `_replaced-<id>` in the same parent folder; nothing is deleted.
+    """
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex
+    staging = f"{parent}/_staging-{name}-{run}"
+    write(staging)
+    final, fs = _path(spark, folder.rstrip("/"))
+    if fs.exists(final) and not fs.rename(final, _path(spark, f"{parent}/_replaced-{name}-{run}")[0]):
+        raise RuntimeError(f"could not move aside {folder}")
+    if not fs.rename(_path(spark, staging)[0], final):
+        raise RuntimeError(f"could not publish {folder}")
+
+
 def string_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -28,9 +62,7 @@ def scan_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     With `columns` the schema is declared (positional, header skipped); without, names come
     from the header. Values keep their spaces: the cleaning rules decide what padding means.
     """
-    reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "PERMISSIVE"))
+    reader = spark.read.options(**_AS_GIVEN, sep=sep, encoding=encoding, mode="PERMISSIVE")
     if columns is not None:
         return reader.schema(string_schema(columns)).csv(path)
     return reader.option("inferSchema", False).csv(path)
@@ -58,8 +90,14 @@ def _list_files(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> li
 
 
 def _header(spark: SparkSession, path: str) -> str:
-    first = spark.read.text(path).limit(1).collect()
-    return first[0][0] if first else ""
+    """The first line of a file, read directly: no Spark job per file."""
+    file, fs = _path(spark, path)
+    io = spark._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(file), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
 
 
 def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: str = "\t",
@@ -86,14 +124,14 @@ def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: s
     if out is None:
         return spark.createDataFrame([], StructType([StructField("file_name", StringType())]))
     root_path = root.split("://")[-1]
-    rel = F.regexp_replace(F.col("file_name"), r"^.*?\Q" + root_path + r"/\E", "")
+    rel = F.regexp_replace(plain_path("file_name"), r"^.*?\Q" + root_path + r"/\E", "")
     return out.withColumn("file_name", rel)
 
 
 def count_lines(spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
     """Physical lines per file, header included, counted in parallel by the executors."""
     text = spark.read.option("encoding", encoding).text(paths if isinstance(paths, str) else list(paths))
-    return text.groupBy(F.col("_metadata.file_path").alias("file_name")).agg(F.count(F.lit(1)).alias("lines"))
+    return text.groupBy(plain_path("_metadata.file_path").alias("file_name")).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _rename_parts(spark: SparkSession, folder: str, label: str, suffix: str = ".csv") -> list[str]:
@@ -113,7 +151,7 @@ def _rename_parts(spark: SparkSession, folder: str, label: str, suffix: str = ".
 
 def write_delimited(df: DataFrame, folder: str, parts: int = 1, sort_keys: Sequence[str | Column] = (),
                     sep: str = ",", label: str = "Part", descending: bool = False) -> list[str]:
-    """Overwrite `folder` with `parts` headed delimited files.
+    """Replace `folder` by `parts` headed delimited files and return their names.
 
     Rows are range-partitioned on the sort keys and sorted within each part, so reading the
     parts in name order gives the rows in sort order. Empty strings are written bare and
@@ -123,9 +161,50 @@ def write_delimited(df: DataFrame, folder: str, parts: int = 1, sort_keys: Seque
     if descending:
         keys = [k.desc_nulls_last() for k in keys]
     out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if keys else df.repartition(parts)
-    (out.write.mode("overwrite").option("header", True).option("sep", sep).option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
-    return _rename_parts(df.sparkSession, folder, label)
+    names: list[str] = []
+
+    def write(path: str) -> None:
+        out.write.options(**_AS_GIVEN, sep=sep, emptyValue="").csv(path)
+        names.extend(_rename_parts(df.sparkSession, path, label))
+
+    replace_folder(df.sparkSession, folder, write)
+    return names
+
+
+def write_equal_parts(df: DataFrame, folder: str, parts: int, order: Sequence[Column], label: str,
+                      unwritten: Sequence[str] = (), sep: str = ",") -> None:
+    """Replace `folder` by `<label> Part- 1.csv` ... `<label> Part- <parts>.csv`, sorted by `order`.
+
+    Of n rows every part holds the next n // parts, the last one also the remainder. A part is
+    one file and so one task: choose `parts` by the size a file may have. Columns named in
+    `unwritten` only sort. A part without rows has no file.
+    """
+    spark = df.sparkSession
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).drop(*unwritten).checkpoint()
+    size = ordered.count() // parts
+    at = F.floor((F.col("__pos") - 1) / F.lit(size)) + 1 if size else F.lit(parts)
+    placed = with_read_position(ordered, "__pos").withColumn("__part", F.least(at, F.lit(parts)).cast("int"))
+    placed = placed.repartitionByRange(parts, "__part").sortWithinPartitions("__part", "__pos").drop("__pos")
+
+    def write(path: str) -> None:
+        placed.write.partitionBy("__part").options(**_AS_GIVEN, sep=sep, emptyValue="").csv(path)
+        root, fs = _path(spark, path)
+        for found in fs.globStatus(_path(spark, f"{path}/__part=*/part-*")[0]) or []:
+            part = found.getPath().getParent().getName().removeprefix("__part=")
+            if not fs.rename(found.getPath(), _path(spark, f"{path}/{label} Part- {part}.csv")[0]):
+                raise RuntimeError(f"could not name part {part} of {label}")
+            fs.delete(found.getPath().getParent(), True)
+
+    replace_folder(spark, folder, write)
+
+
+def read_with_lines(spark: SparkSession, folder: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """The rows of a folder's headed files with `file_name` and `line`, their place in the file from 1."""
+    rows = spark.read.options(**_AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
+    rows = rows.select("*", plain_path("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("__block"),
+                       F.monotonically_increasing_id().alias("__id"))
+    in_file = Window.partitionBy("file_name").orderBy("__block", "__id")
+    return rows.withColumn("line", F.row_number().over(in_file).cast("long")).drop("__block", "__id")
 
 
 def write_fanout(df: DataFrame, folder: str, subset_col: str, sep: str = ";", sort_keys: Sequence[str] = ()) -> None:
@@ -135,7 +214,8 @@ def write_fanout(df: DataFrame, folder: str, subset_col: str, sep: str = ";", so
     so a subset with most of the rows is still written by all tasks in parallel.
     """
     out = df.sortWithinPartitions(subset_col, *sort_keys)
-    out.write.mode("overwrite").partitionBy(subset_col).option("header", True).option("sep", sep).csv(folder)
+    writer = out.write.partitionBy(subset_col).options(**_AS_GIVEN, sep=sep)
+    replace_folder(df.sparkSession, folder, writer.csv)
 
 
 def split_contiguous(df: DataFrame, folder: str, n_batches: int, order_by: Sequence[str] | None = None,
@@ -149,6 +229,7 @@ def split_contiguous(df: DataFrame, folder: str, n_batches: int, order_by: Seque
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     batched = contiguous_batches(with_read_position(df.checkpoint(), "__pos"), "__pos", n_batches)
-    (batched.sortWithinPartitions("batch", "__pos").drop("__pos")
-     .write.mode("overwrite").partitionBy("batch").option("header", True).option("sep", sep).csv(folder))
+    writer = (batched.sortWithinPartitions("batch", "__pos").drop("__pos")
+              .write.partitionBy("batch").options(**_AS_GIVEN, sep=sep))
+    replace_folder(df.sparkSession, folder, writer.csv)
     return batched
