@@ -4,10 +4,9 @@ The model predicts each token from the one before. Pairs seen in training get a
 discounted share; what the discounts free is spread over all other tokens in proportion to
 their own frequency, so that the chances after every token add up to one exactly.
 
-The most frequent words stand for themselves as context. All others share one class there, and
-within it each has the chance that its own count gives. Counts are tables: the head of each,
-whose size has a fixed bound, goes to every task; the rest is looked up by a join, so no count
-is left out.
+Every word stands for itself, both as context and as the word predicted. Counts are tables that
+grow with the corpus: the head of each, whose size has a fixed bound, goes to every task; the
+rest is looked up by a join, so no count is left out.
 """
 
 from __future__ import annotations
@@ -19,20 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from outreach.llm.languages import held_out
-from outreach.llm.storage import new_folder, stored
-from outreach.llm.texts import WordHashes, annotate
+from outreach.llm.storage import stored
+from outreach.llm.texts import WordHashes, annotate, mix
 from outreach.sources.tables import read_table
 
-#: Words that are contexts of their own.
-CONTEXT_WORDS = 8_192
 #: Entries per table that are sent to every task, 16 bytes each.
 HEAD_ENTRIES = 1 << 20
 #: Counts above this are taken as they are; lower ones are discounted.
 RELIABLE = 5
-_SHIFT = 20
+#: Pairs of two words of the head have keys below _FAR, made of both ranks; all others have hashes from there on.
+_SHIFT = 21
+_FAR = 1 << 62
 _WORD_BIT = np.uint64(1 << 63)
 _END = np.uint64(2**64 - 1)
 _PENDING = 1 << 21
@@ -43,27 +42,37 @@ def token_hashes(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     return np.append(hashes.of(text or b"") | _WORD_BIT, _END)
 
 
-def tally(docs: DataFrame, text: str, start) -> DataFrame:
-    """(key, n): how often `start()`'s function gives each 64-bit key over all texts.
+def tally(docs: DataFrame, text: str, start, others: tuple[str, ...] = ()) -> DataFrame:
+    """(key, *others, n): how often `start()`'s function gives each 64-bit key over all texts.
 
+    The function returns an array of keys and one for each of `others`, which a key determines.
     Keys are added up within a task as far as its memory bound allows, then by Spark.
     """
+    names = ["key", *others]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of, pending, size = start(), [], 0
 
         def hand_on() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(pending or [np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                              names=["key", "n"])
+            keys, *more = (np.concatenate(c) for c in zip(*pending, strict=True))
+            if more:
+                keys, at, counts = np.unique(keys, return_index=True, return_counts=True)
+                more = [m[at] for m in more]
+            else:
+                keys, counts = np.unique(keys, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (keys, *more, counts)],
+                                              names=[*names, "n"])
         for batch in batches:
             for value in batch.column(0):
                 pending.append(keys_of(value.as_py().encode() if value.is_valid else None))
-                size += len(pending[-1])
+                size += len(pending[-1][0])
                 if size > _PENDING:
                     yield hand_on()
                     pending, size = [], 0
-        yield hand_on()
-    return docs.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        if pending:
+            yield hand_on()
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return docs.select(text).mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def head_of(table: DataFrame, *columns: str) -> tuple[int, pa.Table]:
@@ -81,45 +90,48 @@ def head_of(table: DataFrame, *columns: str) -> tuple[int, pa.Table]:
 
 @dataclass
 class Vocabulary:
-    """Word totals, and the words of the head with their counts and context classes.
+    """Word totals, and the words of the head: their sorted keys, the rank of each, and counts by rank.
 
-    Class `rare` holds all words that are no context of their own, `rare_total` tokens in all; class
-    `rare` + 1 is the start of a text.
+    Ranks begin at 1. As a word, rank 0 is any word outside the head; as a context it is the start of a text.
     """
 
     total: int
     distinct: int
     keys: np.ndarray
+    ranks: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    rare: int
-    rare_total: int
 
     @classmethod
     def of(cls, total: int, distinct: int, head: pa.Table) -> Vocabulary:
         keys, counts = head.column("key").to_numpy().view(np.uint64), head.column("n").to_numpy()
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
-        rare = min(CONTEXT_WORDS, len(keys))
-        classes = np.full(len(keys), rare, np.int64)
-        classes[np.argsort(-counts, kind="stable")[:rare]] = np.arange(rare)
-        return cls(total, distinct, keys, counts, classes, rare, int(total - counts[classes < rare].sum()))
-
-    def class_chances(self) -> np.ndarray:
-        """Chance of each class, `rare` last, whatever precedes."""
-        own = np.bincount(self.classes, self.counts, self.rare + 1)
-        own[self.rare] = self.total - own[:self.rare].sum()
-        return (own + 0.5) / (own.sum() + 0.5 * len(own))
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token whether the head has it, its count there (else 0), and its class."""
+        ranks, by_count = np.empty(len(keys), np.int64), np.argsort(-counts, kind="stable")
+        ranks[by_count] = np.arange(1, len(keys) + 1)
+        return cls(total, distinct, keys, ranks, np.append(0, counts[by_count]))
+
+    @property
+    def mass(self) -> float:
+        """What word counts are divided by; half a count is added to each word, and to all unknown ones together."""
+        return self.total + 0.5 * (self.distinct + 1)
+
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        """The rank of each token, 0 outside the head."""
         found, at = find(self.keys, tokens)
-        return found, np.where(found, take(self.counts, at), 0), np.where(found, take(self.classes, at), self.rare)
+        return np.where(found, take(self.ranks, at), 0)
+
+    def pairs(self, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per token the key of the pair it ends, the word before, its own, and the count of that.
 
-    def pairs(self, classes: np.ndarray) -> np.ndarray:
-        """A key per token: the class before it and its own."""
-        before = np.concatenate([[self.rare + 1], classes[:-1]])
-        return (before << _SHIFT | classes).astype(np.uint64)
+        Both words are ranks, or hashes (below zero) outside the head, where counts are 0. For pairs of two
+        words of the head all three are 0, as the key tells them.
+        """
+        own = np.where(ranks > 0, ranks, tokens.view(np.int64))
+        before = np.append(0, own[:-1])
+        near = (before >= 0) & (own >= 0)
+        hashed = mix(before.view(np.uint64) * np.uint64(WordHashes.BASE) + own.view(np.uint64)) >> np.uint64(2)
+        keys = np.where(near, before << _SHIFT | own, hashed.view(np.int64) | _FAR)
+        return keys, *(np.where(near, 0, c) for c in (before, own, self.counts[ranks]))
 
 
 def take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -146,96 +158,157 @@ def discounts(frequencies: dict[int, int]) -> dict[int, float]:
     return out
 
 
+def near_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of both words of pairs whose keys are below _FAR."""
+    return keys >> _SHIFT, keys & ((1 << _SHIFT) - 1)
+
+
 @dataclass
 class BackoffModel:
-    """What scoring needs: the heads of both tables, backoff weights by class, and the path of the rest."""
+    """What scoring needs in every task: the heads of the word and pair tables, and the weights of the
+    contexts in the head.
+
+    `backoff` is the log weight of backing off after a context, `seen` that weight plus the log of what
+    the context's discounted counts are divided by.
+    """
 
     words: Vocabulary
-    chances: np.ndarray
+    factors: np.ndarray
     backoff: np.ndarray
+    seen: np.ndarray
     pair_keys: np.ndarray
     pair_gains: np.ndarray
 
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """Discounted pair counts."""
+        return counts * self.factors[np.minimum(counts, RELIABLE + 1)]
+
+    def gains(self, counts: np.ndarray, seen: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """Log chance of pairs over that of backing off to their second word."""
+        return np.log10(self.kept(counts)) - seen - np.log10((word_counts + 0.5) / self.words.mass)
+
+    def fill_gains(self, keys: np.ndarray, counts: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """`gains`, computed where the key is a pair of two words of the head."""
+        near, out = (keys >= 0) & (keys < _FAR), gains.copy()
+        before, own = near_words(keys[near])
+        out[near] = self.gains(counts[near], self.seen[before], self.words.counts[own])
+        return out
+
     def score(self, text: bytes | None, hashes: WordHashes) -> tuple[int, int, float, float, list[int]]:
         """(n_tokens, n_known, base_score, score, keys to look up in the rest of the tables).
 
         Tokens and pairs outside the heads are scored as unseen. Adding the gain of each looked-up
         key gives the exact scores.
         """
-        words = self.words
         tokens = token_hashes(text, hashes)
-        found, counts, classes = words.look_up(tokens)
-        own = np.log10(counts + 0.5)
-        base = own.sum() - len(tokens) * np.log10(words.total + 0.5 * (words.distinct + 1))
-        rare = classes == words.rare
-        score = own[rare].sum() - rare.sum() * np.log10(words.rare_total + 0.5 * (words.distinct - words.rare + 1))
-        pairs = words.pairs(classes)
-        seen, at = find(self.pair_keys, pairs)
-        score += (self.backoff[(pairs >> np.uint64(_SHIFT)).astype(np.int64)] + np.log10(self.chances[classes])).sum()
-        score += take(self.pair_gains, at)[seen].sum()
-        rest = np.concatenate([tokens[~found], pairs[~seen]])
-        return len(tokens), int(found.sum()), float(base), float(score), rest.view(np.int64).tolist()
-
-
-def pair_table(pairs: DataFrame, words: Vocabulary) -> tuple[DataFrame, np.ndarray]:
-    """`pairs` (key, n) with `gain`, the log chance of the pair over that of backing off, and the log
-    backoff weight of each class."""
-    spark = pairs.sparkSession
-    chances = words.class_chances()
-    classes = F.broadcast(spark.createDataFrame(pa.table({
-        "next": pa.array(np.arange(len(chances))), "chance": pa.array(chances)})))
-    rates = discounts({r["n"]: r["count"] for r in pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()})
-    kept = F.col("n").cast("double")
-    for count, rate in rates.items():
-        kept = F.when(F.col("n") == count, count * rate).otherwise(kept)
-    parts = pairs.select("key", "n", kept.alias("kept"), F.shiftright("key", _SHIFT).alias("before"),
-                         F.col("key").bitwiseAND(F.lit((1 << _SHIFT) - 1)).alias("next")).join(classes, "next")
-    sums = parts.groupBy("before").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("chance").alias("chance"),
-                                       F.count(F.lit(1)).alias("pairs")).toArrow()
-    before, n, own, chance, count = (sums.column(c).to_numpy() for c in ("before", "n", "kept", "chance", "pairs"))
-    # After a class whose counts are all reliable, one more count makes room for what was not seen.
-    whole = n + np.where(n - own < 1e-6, 1.0, 0.0) * (count < len(chances))
-    left = np.where(count < len(chances), (1 - own / whole) / np.maximum(1 - chance, 1e-300), 1.0)
-    # After a class that was followed by every other, nothing is left to back off to.
-    whole = np.where(count < len(chances), whole, own)
-    backoff, totals = np.zeros(words.rare + 2), np.ones(words.rare + 2)
-    backoff[before], totals[before] = np.log10(left), whole
-    weights = F.broadcast(spark.createDataFrame(pa.table({
-        "before": pa.array(np.arange(len(backoff))), "backoff": pa.array(backoff), "whole": pa.array(totals)})))
-    gain = F.log10(F.col("kept") / F.col("whole")) - F.col("backoff") - F.log10("chance")
-    return parts.join(weights, "before").select("key", "n", gain.alias("gain")), backoff
+        ranks = self.words.look_up(tokens)
+        known = ranks > 0
+        base = np.log10((self.words.counts[ranks] + 0.5) / self.words.mass).sum()
+        pairs = self.words.pairs(tokens, ranks)[0]
+        found, at = find(self.pair_keys, pairs)
+        score = base + self.backoff[0] + self.backoff[ranks[:-1][known[:-1]]].sum() + take(self.pair_gains, at)[found].sum()
+        rest = np.concatenate([tokens[~known].view(np.int64), pairs[~found]])
+        return len(tokens), int(known.sum()), float(base), float(score), rest.tolist()
+
+
+def columns_of(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.asarray(rows.column(n)) for n in names]
+
+
+def weigh_contexts(pairs: DataFrame, model: BackoffModel) -> DataFrame:
+    """(before, backoff, seen) of every context in `pairs` (key, before, n, word_n)."""
+    shared, words = pairs.sparkSession.sparkContext.broadcast(model), model.words
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            keys, before, n, word_n = columns_of(batch, "key", "before", "n", "word_n")
+            near = keys < _FAR
+            ranks, nexts = near_words(np.where(near, keys, 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (np.where(near, ranks, before), n, own.kept(n),
+                                       np.where(near, own.words.counts[nexts], word_n))],
+                names=["before", "n", "kept", "word_n"])
+    sums = pairs.select("key", "before", "n", "word_n").mapInArrow(
+        run, "before long, n long, kept double, word_n long").groupBy("before").agg(
+        F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("word_n").alias("word_n"), F.count(F.lit(1)).alias("pairs"))
+    # After a context whose counts are all reliable, one more count makes room for what was not seen.
+    whole = F.col("n") + F.when(F.col("n") - F.col("kept") < 1e-6, 1.0).otherwise(0.0)
+    unseen = (F.lit(words.total) - F.col("word_n") + 0.5 * (F.lit(words.distinct + 1) - F.col("pairs"))) / words.mass
+    backoff = F.log10((1 - F.col("kept") / whole) / unseen)
+    return sums.select("before", backoff.alias("backoff"), (backoff + F.log10(whole)).alias("seen"))
+
+
+def far_gains(pairs: DataFrame, model: BackoffModel) -> DataFrame:
+    """(key, n, gain) of `pairs` (key, before, n, word_n, seen); `seen` is NULL for contexts in the head."""
+    shared = pairs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            before, n, word_n, seen = columns_of(batch, "before", "n", "word_n", "seen")
+            seen = np.where(before >= 0, own.seen[np.maximum(before, 0)], seen)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(own.gains(n, seen, word_n))],
+                                             names=["key", "n", "gain"])
+    return pairs.select("key", "before", "n", "word_n", "seen").mapInArrow(run, "key long, n long, gain double")
+
+
+def outside_head(column: str) -> Column:
+    """The hash in `column`, to join on. Rows with a rank there get their own key, which no word has, and so
+    spread over all tasks."""
+    return F.when(F.col(column) < 0, F.col(column)).otherwise(F.col("key"))
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[BackoffModel, DataFrame]:
-    """Count all of `docs` and return the model and its tables' rest (key, gain, known).
+    """Count all of `docs` and return the model and its tables' rest (key, n, gain, backoff).
 
-    The tables are stored by order: `n_gram=1` for words, `n_gram=2` for pairs.
+    Keys below zero are words, the others pairs. Pairs of two words of the head have no gain there; the
+    model gives it from key and count.
     """
     spark = docs.sparkSession
 
     def start_words():
         hashes = WordHashes()
-        return lambda value: token_hashes(value, hashes)
-    folder = new_folder(spark, "backoff-model")
+        return lambda value: (token_hashes(value, hashes),)
     counts = stored(tally(docs, text, start_words), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least, head = head_of(counts)
     words = Vocabulary.of(total, distinct, head)
+    rare = counts.where(F.col("n") < least)
     shared = spark.sparkContext.broadcast(words)
 
     def start_pairs():
         hashes, known = WordHashes(), shared.value
-        return lambda value: known.pairs(known.look_up(token_hashes(value, hashes))[2])
-    pairs, backoff = pair_table(stored(tally(docs, text, start_pairs), "pair-counts"), words)
-    counts.select("key", "n", F.log10((F.col("n") + 0.5) / 0.5).alias("gain")).write.parquet(f"{folder}/n_gram=1")
-    pairs.write.parquet(f"{folder}/n_gram=2")
-    table = spark.read.parquet(folder)
-    least_pair, top = head_of(table.where("n_gram = 2"), "gain")
-    keys = top.column("key").to_numpy().view(np.uint64)
+
+        def pairs_of(value):
+            tokens = token_hashes(value, hashes)
+            return known.pairs(tokens, known.look_up(tokens))
+        return pairs_of
+    pairs = stored(tally(docs, text, start_pairs, ("before", "next", "word_n")), "pair-counts")
+    rates = discounts({r["n"]: r["count"] for r in pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()})
+    size = len(words.counts)
+    model = BackoffModel(words, np.array([1.0, *(rates[r] for r in range(1, RELIABLE + 1)), 1.0]), np.zeros(size),
+                         np.zeros(size), np.empty(0, np.int64), np.empty(0))
+
+    is_far, rare_n = F.col("key") >= _FAR, rare.select(F.col("key").alias("word"), F.col("n").alias("rare_n"))
+    far = stored(pairs.where(is_far).join(rare_n, outside_head("next") == F.col("word"), "left").select(
+        "key", "before", "n", F.coalesce("rare_n", "word_n").alias("word_n")), "rare-pairs")
+    near = pairs.where(~is_far).select("key", "before", "n", "word_n")
+    contexts = stored(weigh_contexts(near.unionByName(far), model), "contexts")
+    top = contexts.where("before >= 0").toArrow()
+    for name, weights in (("backoff", model.backoff), ("seen", model.seen)):
+        weights[top.column("before").to_numpy()] = top.column(name).to_numpy()
+
+    rare_contexts = contexts.where("before < 0").withColumnRenamed("before", "context")
+    far = stored(far_gains(far.join(rare_contexts, outside_head("before") == F.col("context"), "left"), model), "rare-gains")
+    table = near.select("key", "n", F.lit(None).cast("double").alias("gain")).unionByName(far)
+    least_pair, top = head_of(table, "gain")
+    keys, n, gains = columns_of(top, "key", "n", "gain")
     order = np.argsort(keys)
-    model = BackoffModel(words, words.class_chances(), backoff, keys[order], top.column("gain").to_numpy()[order])
-    is_rest: Column = F.col("n") < F.when(F.col("n_gram") == 1, least).otherwise(least_pair)
-    return model, table.where(is_rest).select("key", "gain", (F.col("n_gram") == 1).cast("int").alias("known"))
+    model.pair_keys, model.pair_gains = keys[order], model.fill_gains(keys, n, gains)[order]
+    known = rare.join(rare_contexts, F.col("key") == F.col("context"), "left").select(
+        "key", "n", F.log10((F.col("n") + 0.5) / 0.5).alias("gain"), F.coalesce("backoff", F.lit(0.0)).alias("backoff"))
+    return model, known.unionByName(table.where(F.col("n") < least_pair).withColumn("backoff", F.lit(0.0)))
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, rest: DataFrame, key: str = "doc_id",
@@ -256,9 +329,19 @@ def score_texts(docs: DataFrame, model: BackoffModel, rest: DataFrame, key: str
         return lambda texts: list(zip(*(own.score(t, hashes) for t in texts), strict=True)) or [[]] * len(fields)
     first = stored(annotate(docs, text, fields, start, [key]), "partial-scores")
     asked = first.dropDuplicates([key]).select(F.col(key).alias("owner"), F.explode("asked").alias("key"))
-    gains = asked.join(rest, "key").groupBy("owner").agg(
-        F.sum("known").alias("known"), F.sum("gain").alias("gain"),
-        F.sum(F.when(F.col("known") == 1, F.col("gain"))).alias("word_gain"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            keys, n, gain, backoff = columns_of(batch, "key", "n", "gain", "backoff")
+            gain, word = own.fill_gains(keys, n, gain), keys < 0
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner"), *(pa.array(c) for c in (word.astype(np.int64), np.where(word, gain, 0.0), gain + backoff))],
+                names=["owner", "known", "word_gain", "gain"])
+    found = asked.join(rest, "key").select("owner", "key", "n", "gain", "backoff")
+    schema = StructType([found.schema["owner"], StructField("known", LongType()), StructField("word_gain", DoubleType()),
+                         StructField("gain", DoubleType())])
+    gains = found.mapInArrow(run, schema).groupBy("owner").agg(*(F.sum(c).alias(c) for c in ("known", "word_gain", "gain")))
 
     def plus(column: str, gain: str) -> Column:
         return (F.col(column) + F.coalesce(F.col(gain), F.lit(0))).alias(column)

@@ -127,28 +127,45 @@ def test_quality_scores_on_texts_not_learnt_from(spark):
     assert {r["score"] for r in quality_scores.score_quality(docs, empty).collect()} == {0.5}
 
 
-@pytest.mark.parametrize("head", [1 << 20, 4])
-def test_backoff_model(spark, monkeypatch, head):
+def pair_chances(texts):
+    """The chance of a word after another, and all words, by plain counting; None is the end of a text."""
+    lists = [[*(t or "").lower().split(), None] for t in texts]
+    words = collections.Counter(w for own in lists for w in own)
+    pairs = collections.Counter(p for own in lists for p in zip(["^START", *own], own))
+    factors = backoff_model.discounts(collections.Counter(pairs.values()))
+    after = collections.defaultdict(dict)
+    for (before, word), n in pairs.items():
+        after[before][word] = n
+
+    def alone(word):
+        return (words[word] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+
+    def chance(before, word):
+        seen = after.get(before, {})
+        if not seen:
+            return alone(word)
+        kept = {w: n * factors.get(n, 1) for w, n in seen.items()}
+        whole = sum(seen.values()) + (sum(seen.values()) - sum(kept.values()) < 1e-6)
+        if word in seen:
+            return kept[word] / whole
+        return (1 - sum(kept.values()) / whole) * alone(word) / (1 - sum(map(alone, seen)))
+    return alone, chance, words
+
+
+@pytest.mark.parametrize("head", [1 << 20, 4, 0])
+def test_backoff_model_learns_pairs_of_rare_words_as_themselves(spark, monkeypatch, head):
     monkeypatch.setattr(backoff_model, "HEAD_ENTRIES", head)
-    texts = ["a b a c", "a b b", "C a b d", "a a a a b", "x y", None, "never"]
+    texts = ["a b a c", "a b b", "C a b d", "a a a a b", "x y", None, *["a b"] * 7, "never", "x y", "x d", "c y", "never x y"]
     docs = frame(spark, texts)
-    known = docs.where("doc_id < 6")
-    counts = collections.Counter(w for t in texts[:6] for w in [*(t or "").lower().split(), None])
-    total, distinct = sum(counts.values()), len(counts)
-    rows = {r["doc_id"]: r for r in backoff_model.score_texts(docs, *backoff_model.train(known)).collect()}
+    alone, chance, counts = pair_chances(texts[:13])
+    rows = {r["doc_id"]: r for r in backoff_model.score_texts(docs, *backoff_model.train(docs.where("doc_id < 13"))).collect()}
     for i, text in enumerate(texts):
         words = [*(text or "").lower().split(), None]
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(words), sum(w in counts for w in words))
-        assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["score"] < 0
-
-
-def test_backoff_chances_add_up_to_one(spark):
-    model, _ = backoff_model.train(frame(spark, ["a b a c", "a b b", "c a b d", "a a a a b", "x y"]))
-    gains = dict(zip(model.pair_keys.tolist(), model.pair_gains, strict=True))
-    for before in range(len(model.backoff)):
-        chances = [10 ** (model.backoff[before] + gains.get(before << 20 | i, 0)) * c for i, c in enumerate(model.chances)]
-        assert sum(chances) == pytest.approx(1)
+        assert rows[i]["base_score"] == pytest.approx(sum(math.log10(alone(w)) for w in words))
+        assert rows[i]["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["^START", *words], words)))
+    for before in ["^START", *counts, "never"]:
+        assert sum(chance(before, w) for w in [*counts, "unknown"]) == pytest.approx(1)
 
 
 def test_byte_pairs_there_and_back(spark, ranks):
