@@ -188,12 +188,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     Two texts are linked when the distinct runs of `size` words of both (A-Z folded) have a
     Jaccard similarity of at least `percent`. `component_id` is the smallest key reachable over
     links. A text with fewer words is one shingle; one without words (NULL too) is linked to
-    nothing. Rows that repeat a key count as one text if their texts are equal.
+    nothing. Rows that repeat a key count as one text if their texts are equal. A row without a key
+    is in the group of the keyed rows with the same runs; if there are none, its `component_id` is NULL.
     """
     signed = stored(sign_texts(docs, key, text, size, percent), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     sets = signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min(F.struct("id", *_WORDS, "tiles")).alias("first")).select(*same, "first.*")
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", *_WORDS, "tiles"))).alias("first"))
+    sets = sets.where("first is not null").select(*same, "first.*")
     sets = stored(sets.drop("set_a", "set_b"), "distinct-sets")
     groups = link_sets(sets, docs, key, text, size, percent)
     owners = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("owner"))

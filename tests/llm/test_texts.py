@@ -103,6 +103,14 @@ def test_similar_texts_against_all_pairs(spark):
     assert got == groups_by_hand(texts, 3, 90)
 
 
+def test_similar_texts_without_a_key(spark):
+    words = [f"w{i}" for i in range(90)]
+    same, near = " ".join(words), " ".join([*words[:-1], "changed"])
+    docs = spark.createDataFrame([(None, same), (5, same), (6, same), (3, near), (None, "on its own")], "doc_id long, text string")
+    got = similar_texts.similar_groups(docs, size=3, percent=90).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (5, 3), (6, 3)]
+
+
 def test_leaks_in_long_documents(spark):
     item = " ".join(f"q{i}" for i in range(20))
     filler = " ".join(f"f{i}" for i in range(5000))
