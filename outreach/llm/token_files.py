@@ -56,19 +56,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     annotate(ordered, text, added, start, [key]).write.options(**FILE_OPTIONS).parquet(folder)
 
 
+def read_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of token files and the place of each, `file` and `row`, which no two rows share."""
+    return spark.read.parquet(folder).select(
+        "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def document_starts(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """(`key`, start, n_tokens): where each document begins in the sequence of all ids.
+    """(`key`, file, row, start, n_tokens): where each document begins in the sequence of all ids.
 
     Only ids and counts are read, not the tokens. Running sums stay within a file; the sums of
     whole files, one row per file, are added up in key order and joined back.
     """
-    rows = spark.read.parquet(folder).select(key, "n_tokens", F.col("_metadata.file_name").alias("file"))
+    rows = read_rows(spark, folder).select(key, "n_tokens", "file", "row")
     files = rows.groupBy("file").agg(F.min(key).alias("first"), F.sum("n_tokens").alias("ids"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("file").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    return counts.join(files, "file").select(key, (F.col("inside") + F.col("offset")).alias("start"), "n_tokens")
+    return counts.join(files, "file").select(
+        key, "file", "row", (F.col("inside") + F.col("offset")).alias("start"), "n_tokens")
 
 
 def checksum_ids(rows: DataFrame, keep: list[str], tokens: str = "tokens") -> DataFrame:
@@ -91,5 +98,5 @@ def document_token_files(spark: SparkSession, base: str, tokenizer_dir: str | No
     folder = new_folder(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), folder,
                       tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    sums = checksum_ids(spark.read.parquet(folder), ["doc_id"])
-    return document_starts(spark, folder).join(sums, "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    sums = checksum_ids(read_rows(spark, folder), ["file", "row"])
+    return document_starts(spark, folder).join(sums, ["file", "row"]).select("doc_id", "start", "n_tokens", "ids_crc32")

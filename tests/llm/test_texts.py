@@ -212,6 +212,14 @@ def test_token_files(spark, json_file):
         before += len(ids) // 4
 
 
+def test_token_files_of_repeated_and_missing_ids(spark, scratch_dir):
+    rows = [(1, "a b"), (1, "c"), (None, "d e f"), (2, "g"), (None, "h")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = sorted(token_files.document_token_files(spark, scratch_dir).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in got] == [None, None, 1, 1, 2] and len({r["ids_crc32"] for r in got}) == 5
+    assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(got, got[1:]))
+
+
 def test_archives_there_and_back(spark):
     payloads = ["<p>a\r\n\r\nWARC/1.1\r\n</p>", "é", "é", None, "", "é"]
     pages = spark.createDataFrame([(i + 3, f"http://h.example/p q/{i}" if i else None, p) for i, p in enumerate(payloads)],
