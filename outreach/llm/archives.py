@@ -2,7 +2,8 @@
 
 Each page becomes three records that name each other by record id. A payload that several pages
 share is stored once, with the page of the smallest id; the others are revisit records that
-refer to it.
+refer to it. Pages without an id get record ids of their own; a payload that only they have is
+stored with each of them.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def _record(kind: str | Column, record_id: Column, block: Column, content_type:
 
 
 def mark_revisits(pages: DataFrame, key: str, payload: Column) -> DataFrame:
-    """`pages` with `payload_digest` and `first`, the smallest key with the same payload.
+    """`pages` with `payload_digest` and `first`, the smallest key with the same payload (NULL if none has a key).
 
     Only payloads that occur more than once are gathered, one row each; pages are not shuffled
     while that table is small.
@@ -74,9 +75,11 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, key: str = "
     """
     html_text = F.coalesce(F.col(html), F.lit(""))
     marked = mark_revisits(pages.select(key, url, html_text.alias("html")), key, F.col("html").cast("binary"))
-    capture = F.concat(F.lit("<urn:capture:"), F.col(key).cast("string"), F.lit(">"))
+    unnumbered = F.concat(F.sha1(F.concat_ws(" ", url, "payload_digest")), F.lit("-"), F.monotonically_increasing_id())
+    marked = marked.withColumn("name", F.coalesce(F.col(key).cast("string"), unnumbered))
+    capture = F.concat(F.lit("<urn:capture:"), "name", F.lit(">"))
     target = F.regexp_replace(F.regexp_replace(F.col(url), "[\r\n\t\\x00]", "%0A"), " ", "%20")
-    is_first = F.col("first") == F.col(key)
+    is_first = F.col("first").eqNullSafe(F.col(key))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(CRLF * 2))
     response = _record(
@@ -187,7 +190,7 @@ def page_archives(spark: SparkSession, base: str, captured_at: str = "2026-12-31
     captures = assemble_captures(read_records(spark, folder, with_payload=False))
 
     def page(record_id: str) -> Column:
-        return F.regexp_extract(record_id, r"^<urn:capture:(-?\d+)>$", 1).cast("long")
+        return F.nullif(F.regexp_extract(record_id, r"^<urn:capture:(-?\d+)>$", 1), F.lit("")).cast("long")
     return captures.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "target_uri",

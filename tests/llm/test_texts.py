@@ -220,6 +220,14 @@ def test_token_files_of_repeated_and_missing_ids(spark, scratch_dir):
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(got, got[1:]))
 
 
+def test_archives_of_pages_without_an_id(spark, scratch_dir):
+    rows = [(None, "http://h.example/a", "alone"), (None, "http://h.example/a", "alone"), (None, None, "shared"), (7, None, "shared")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    got = archives.page_archives(spark, scratch_dir).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"] or 0, r["payload_bytes"], r["n_requests"]) for r in got) == [
+        (0, "response", 0, 5, 1), (0, "response", 0, 5, 1), (0, "revisit", 7, 6, 1), (7, "response", 0, 6, 1)]
+
+
 def test_archives_there_and_back(spark):
     payloads = ["<p>a\r\n\r\nWARC/1.1\r\n</p>", "é", "é", None, "", "é"]
     pages = spark.createDataFrame([(i + 3, f"http://h.example/p q/{i}" if i else None, p) for i, p in enumerate(payloads)],
