@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,7 +18,7 @@ from outreach.plans import campaigns as cp
 from outreach.plans.campaigns import audience, prepare_telecom, raw_tiebreak
 from outreach.plans.portfolio import mobile_array, read_portfolio
 from outreach.session import checkpoint_root
-from outreach.sources.delimited import replace_folder
+from outreach.sources.delimited import AS_GIVEN, replace_folder
 from outreach.spec import DEFAULT_IVR_SPEC, DEFAULT_SPEC, CampaignSpec
 
 # ---------------------------------------------------------------- messages
@@ -97,22 +97,23 @@ def telecom_sms_messages(spark: SparkSession, base: str, spec: CampaignSpec = DE
 PREVIEW_STAGES: tuple[str, ...] = tuple(s for s in rules.ALL_STAGES if s != "otros")
 
 
-def campaign_preview_from(sms_rows: DataFrame, stages: Sequence[str] = PREVIEW_STAGES,
+def campaign_preview_from(campaign: DataFrame, stages: Sequence[str] = PREVIEW_STAGES,
                           origins: Sequence[str] = rules.ORIGINS) -> DataFrame:
-    """Distinct accounts, their gross debt and contact rows on a stage x origin grid.
+    """Distinct accounts, their gross debt and contact rows of an SMS list on a stage x origin grid.
 
+    An account counts once, in the cell and with the debt of its row with the lowest contact.
     Every (stage, origin) of the grid appears, zero-filled; other pairs present get their own
     rows; `Total` rows per stage, per origin and overall are sums of the cells.
     """
-    cells_in = sms_rows.select(F.col("stage").alias("stage"), F.col("origen").alias("origin"),
-                               F.col("acct"), F.col("gross_units"))
-    per_account = cells_in.groupBy("stage", "origin", "acct").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("gross_units").alias("gross"))
-    cells = per_account.groupBy("stage", "origin").agg(
-        F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("gross"), F.lit(0)).alias("gross_debt"),
+    per_account = campaign.groupBy("Cuenta_Next", F.col("Edad_Mora").alias("stage"), F.col("CRM").alias("origin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("Dato_Contacto", "DEUDA_REAL")).alias("lowest"))
+    first = F.row_number().over(Window.partitionBy("Cuenta_Next").orderBy("lowest")) == 1
+    cells = per_account.withColumn("first", first).groupBy("stage", "origin").agg(
+        F.count_if("first").alias("accounts"),
+        F.coalesce(F.sum(F.when(F.col("first"), F.col("lowest.DEUDA_REAL"))), F.lit(0)).alias("gross_debt"),
         F.sum("rows").alias("contact_rows"))
     grid_schema = StructType([StructField("stage", StringType()), StructField("origin", StringType())])
-    grid = sms_rows.sparkSession.createDataFrame([(s, o) for s in stages for o in origins], grid_schema)
+    grid = campaign.sparkSession.createDataFrame([(s, o) for s in stages for o in origins], grid_schema)
     full = grid.join(cells, (grid.stage.eqNullSafe(cells.stage)) & (grid.origin.eqNullSafe(cells.origin)), "full") \
         .select(F.coalesce(grid.stage, cells.stage).alias("stage"), F.coalesce(grid.origin, cells.origin).alias("origin"),
                 F.coalesce("accounts", F.lit(0)).alias("accounts"), F.coalesce("gross_debt", F.lit(0)).alias("gross_debt"),
@@ -129,7 +130,7 @@ def campaign_preview_from(sms_rows: DataFrame, stages: Sequence[str] = PREVIEW_S
 def campaign_preview(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_SPEC) -> DataFrame:
     """Preview of a telecom SMS campaign without writing it: accounts, gross debt and contact
     rows per stage and origin, with totals."""
-    return campaign_preview_from(cp.sms_rows(spark, base, spec))
+    return campaign_preview_from(cp.telecom_sms(spark, base, spec))
 
 
 # ---------------------------------------------------------------- seeds and hold-out
@@ -286,5 +287,5 @@ def write_daily_run(spark: SparkSession, lists: dict[str, DataFrame], out_root:
     written = {}
     for channel, rows in lists.items():
         written[channel] = f"{out_root.rstrip('/')}/{channel}/{spec.as_of:%Y%m%d}"
-        replace_folder(spark, written[channel], rows.write.option("header", True).csv)
+        replace_folder(spark, written[channel], rows.write.options(**AS_GIVEN).csv)
     return written

@@ -8,6 +8,8 @@ filter on the phone class and one aggregate-based de-duplication: one scan, one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,11 +133,20 @@ SMS_COLUMNS: tuple[str, ...] = (
 )
 
 
+def one_row_per_phone(accounts: DataFrame, columns: Sequence[str], line_class: str) -> DataFrame:
+    """One row per (account, valid phone), from the account's lowest row with that phone.
+
+    Accounts are placed by their number before their phones become rows. The de-duplication
+    finds them in place, so each account row is shuffled once and not once per phone. A
+    portfolio lists an account in a few rows at most.
+    """
+    phones = explode_phones(accounts.repartition("acct"), columns, line_class)
+    return keep_lowest(phones, ["acct", "phone"], raw_tiebreak())
+
+
 def sms_rows_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
     """Audience rows exploded to valid mobiles, one per (account, mobile), before layout."""
-    rows = prepared.where(audience(prepared, spec))
-    phones = explode_phones(rows, rules.TELECOM_PHONE_COLUMNS, "Celular")
-    return keep_lowest(phones, ["acct", "phone"], raw_tiebreak())
+    return one_row_per_phone(prepared.where(audience(prepared, spec)), rules.TELECOM_PHONE_COLUMNS, "Celular")
 
 
 def sms_rows(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_SPEC) -> DataFrame:
@@ -298,9 +309,8 @@ def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_
 
 
 def bot_single_rows(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
-    rows = prepared.where(audience(prepared, spec, "net_units"))
-    phones = explode_phones(rows, rules.TELECOM_BOT_PHONE_COLUMNS, spec.line_class)
-    return keep_lowest(phones, ["acct", "phone"], raw_tiebreak())
+    return one_row_per_phone(prepared.where(audience(prepared, spec, "net_units")), rules.TELECOM_BOT_PHONE_COLUMNS,
+                             spec.line_class)
 
 
 def telecom_bot_single(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR_SPEC) -> DataFrame:

@@ -18,6 +18,7 @@ from outreach.functions import labels as lb
 from outreach.functions import phones as ph
 from outreach.functions import text as tx
 from outreach.operators.reshape import pivot_slots
+from outreach.sources.delimited import AS_GIVEN
 from outreach.sources.tables import AGENT_LOGINS, CALL_LOG, DIRECTORY, SEND_LOG, read_table
 
 CALL_COLUMNS: tuple[str, ...] = (
@@ -242,7 +243,7 @@ def sends_of(send_log: DataFrame, channel: str) -> DataFrame:
 
 
 def touches_sms_from(send_log: DataFrame) -> DataFrame:
-    rows = sends_of(send_log, "SMS")
+    rows = sends_of(send_log, "SMS").where(F.col("file_name").endswith(".csv"))
     key = F.coalesce(tx.blank_to_null("Cuenta"), F.lit("0"))
     return _touch_counts(rows, key, F.col("Cuenta_Next"), F.col("Edad_Mora"), "Mensajeria")
 
@@ -307,7 +308,7 @@ def touches_all(spark: SparkSession, base: str) -> DataFrame:
 def write_touches(touches: DataFrame, path: str, sep: str = ",") -> None:
     """One output folder per channel (`Recurso=...`), headed delimited parts."""
     (touches.sortWithinPartitions("Recurso", "Cuenta_Real").write.mode("overwrite").partitionBy("Recurso")
-     .option("header", True).option("sep", sep).csv(path))
+     .options(**AS_GIVEN, sep=sep).csv(path))
 
 
 # ---------------------------------------------------------------- files and agents

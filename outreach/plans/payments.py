@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from outreach.functions import dates as dt
 from outreach.functions import text as tx
-from outreach.operators import filters as fl
 from outreach.plans import campaigns as cp
 from outreach.plans.campaign_reports import lists_from
 from outreach.plans.engagement import touch_events
@@ -148,7 +147,7 @@ def campaigns_after_payments(spark: SparkSession, base: str, as_of: datetime = D
     typed = sums.withColumn("payment_type", F.when(settled, "Pago Total").when(in_part, "Pago Parcial")
                             .otherwise(F.col("delivered")))
     return typed.select("cuenta", "assigned", "net", "paid", (F.col("net") - F.col("paid")).cast(MONEY).alias("balance"),
-                        "last_payment", "payment_type", (~fl.unpaid("payment_type")).alias("excluded"))
+                        "last_payment", "payment_type", (~F.col("payment_type").isin("Pago Parcial", "Sin Pago")).alias("excluded"))
 
 
 def lists_after_payments(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_IVR_SPEC) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ Hadoop FileSystem API so the same code works on local disks and shared storage.
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,7 +20,7 @@ from outreach.operators.ordering import contiguous_batches, with_read_position
 
 
 # Quotes inside quoted values are doubled, so quotes and backslashes come back as they were.
-_AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _path(spark: SparkSession, path: str):
@@ -62,7 +63,7 @@ def scan_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     With `columns` the schema is declared (positional, header skipped); without, names come
     from the header. Values keep their spaces: the cleaning rules decide what padding means.
     """
-    reader = spark.read.options(**_AS_GIVEN, sep=sep, encoding=encoding, mode="PERMISSIVE")
+    reader = spark.read.options(**AS_GIVEN, sep=sep, encoding=encoding, mode="PERMISSIVE")
     if columns is not None:
         return reader.schema(string_schema(columns)).csv(path)
     return reader.option("inferSchema", False).csv(path)
@@ -70,8 +71,7 @@ def scan_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
 
 def scan_same_layout(spark: SparkSession, folder: str, columns: Sequence[str], sep: str = ";") -> DataFrame:
     """All top-level `.csv` files of a folder read as one table, by position."""
-    return (spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", "*.csv")
-            .schema(string_schema(columns)).csv(folder))
+    return spark.read.options(**AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
 
 
 def _list_files(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> list[str]:
@@ -90,7 +90,7 @@ def _list_files(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> li
 
 
 def _header(spark: SparkSession, path: str) -> str:
-    """The first line of a file, read directly: no Spark job per file."""
+    """The first line of a file, read directly: no Spark job for each file."""
     file, fs = _path(spark, path)
     io = spark._jvm.java.io
     reader = io.BufferedReader(io.InputStreamReader(fs.open(file), "UTF-8"))
@@ -101,15 +101,21 @@ def _header(spark: SparkSession, path: str) -> str:
 
 
 def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: str = "\t",
-                suffixes: Sequence[str] = (".csv", ".txt")) -> DataFrame:
+                suffixes: Sequence[str] = (".csv", ".txt"), multi_line: bool = False) -> DataFrame:
     """A folder tree whose files differ in columns, as one table united by column name.
 
     `.txt` files are tab-separated, `.csv` files use `csv_sep`. Files are grouped by
     (separator, header line) and each group is read with one multi-file scan, so the number
     of Spark reads grows with the number of layouts, not files. Missing columns are NULL and
-    `file_name` holds the path relative to `folder`.
+    `file_name` holds the path relative to `folder`. With `multi_line`, quoted values may hold
+    line breaks; each file is then read by one task.
     """
-    files = _list_files(spark, folder, suffixes)
+    return scan_files(spark, folder, _list_files(spark, folder, suffixes), csv_sep, txt_sep, multi_line)
+
+
+def scan_files(spark: SparkSession, folder: str, files: Sequence[str], csv_sep: str = ",", txt_sep: str = "\t",
+               multi_line: bool = False) -> DataFrame:
+    """`scan_folder` for chosen files below `folder`."""
     groups: dict[tuple[str, str], list[str]] = {}
     for path in files:
         sep = txt_sep if path.endswith(".txt") else csv_sep
@@ -117,8 +123,8 @@ def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: s
     root = folder.rstrip("/")
     out: DataFrame | None = None
     for (sep, header), paths in groups.items():
-        cols = [c for c in header.split(sep)] if header else []
-        part = (spark.read.option("header", True).option("sep", sep).schema(string_schema(cols)).csv(paths)
+        cols = next(csv.reader([header], delimiter=sep), [])
+        part = (spark.read.options(**AS_GIVEN, sep=sep, multiLine=multi_line).schema(string_schema(cols)).csv(paths)
                 .withColumn("file_name", F.col("_metadata.file_path")))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
@@ -164,7 +170,7 @@ def write_delimited(df: DataFrame, folder: str, parts: int = 1, sort_keys: Seque
     names: list[str] = []
 
     def write(path: str) -> None:
-        out.write.options(**_AS_GIVEN, sep=sep, emptyValue="").csv(path)
+        out.write.options(**AS_GIVEN, sep=sep, emptyValue="").csv(path)
         names.extend(_rename_parts(df.sparkSession, path, label))
 
     replace_folder(df.sparkSession, folder, write)
@@ -187,7 +193,7 @@ def write_equal_parts(df: DataFrame, folder: str, parts: int, order: Sequence[Co
     placed = placed.repartitionByRange(parts, "__part").sortWithinPartitions("__part", "__pos").drop("__pos")
 
     def write(path: str) -> None:
-        placed.write.partitionBy("__part").options(**_AS_GIVEN, sep=sep, emptyValue="").csv(path)
+        placed.write.partitionBy("__part").options(**AS_GIVEN, sep=sep, emptyValue="").csv(path)
         root, fs = _path(spark, path)
         for found in fs.globStatus(_path(spark, f"{path}/__part=*/part-*")[0]) or []:
             part = found.getPath().getParent().getName().removeprefix("__part=")
@@ -200,7 +206,7 @@ def write_equal_parts(df: DataFrame, folder: str, parts: int, order: Sequence[Co
 
 def read_with_lines(spark: SparkSession, folder: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
     """The rows of a folder's headed files with `file_name` and `line`, their place in the file from 1."""
-    rows = spark.read.options(**_AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
+    rows = spark.read.options(**AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
     rows = rows.select("*", plain_path("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("__block"),
                        F.monotonically_increasing_id().alias("__id"))
     in_file = Window.partitionBy("file_name").orderBy("__block", "__id")
@@ -214,7 +220,7 @@ def write_fanout(df: DataFrame, folder: str, subset_col: str, sep: str = ";", so
     so a subset with most of the rows is still written by all tasks in parallel.
     """
     out = df.sortWithinPartitions(subset_col, *sort_keys)
-    writer = out.write.partitionBy(subset_col).options(**_AS_GIVEN, sep=sep)
+    writer = out.write.partitionBy(subset_col).options(**AS_GIVEN, sep=sep)
     replace_folder(df.sparkSession, folder, writer.csv)
 
 
@@ -230,6 +236,6 @@ def split_contiguous(df: DataFrame, folder: str, n_batches: int, order_by: Seque
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     batched = contiguous_batches(with_read_position(df.checkpoint(), "__pos"), "__pos", n_batches)
     writer = (batched.sortWithinPartitions("batch", "__pos").drop("__pos")
-              .write.partitionBy("batch").options(**_AS_GIVEN, sep=sep))
+              .write.partitionBy("batch").options(**AS_GIVEN, sep=sep))
     replace_folder(df.sparkSession, folder, writer.csv)
     return batched

@@ -75,7 +75,7 @@ def touch_rows(sends: DataFrame, calls: DataFrame) -> DataFrame:
     def stage_or_zero(c):
         return F.when(F.coalesce(F.trim(c) == "", F.lit(True)), F.lit("0")).otherwise(c)
 
-    sms = sends.where(F.col("file_name").startswith("SMS/")).select(
+    sms = sends.where(F.col("file_name").startswith("SMS/") & F.col("file_name").endswith(".csv")).select(
         F.lit("Mensajeria").alias("Recurso"),
         F.coalesce(F.when(F.trim("Cuenta") != "", F.trim("Cuenta")), F.lit("0")).alias("Cuenta_Real"),
         F.col("Cuenta_Next").alias("other"), stage_or_zero(F.col("Edad_Mora")).alias("stage"))

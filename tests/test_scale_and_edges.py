@@ -7,12 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from outreach import rules
 from outreach.functions import labels, money
 from outreach.operators.components import connected_components
 from outreach.operators.filters import amount_between
 from outreach.operators.reshape import pivot_slots
-from outreach.plans import campaign_reports, feedback, retail_auto
-from outreach.sources.delimited import split_contiguous
+from outreach.plans import campaign_reports, campaigns, feedback, retail_auto
+from outreach.sources.delimited import scan_folder, scan_same_layout, split_contiguous
+from outreach.streaming import feeds
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -84,10 +86,37 @@ def test_agent_hours_with_an_unreadable_day(spark):
     assert got == {"u1": (2, 480, 2), "u2": (1, 90, 0)}
 
 
-def test_preview_has_a_row_for_each_selectable_stage(spark):
-    rows = spark.createDataFrame([("30", "RR", "1", 50)], "stage string, origen string, acct string, gross_units long")
-    stages = {r["stage"] for r in campaign_reports.campaign_preview_from(rows).collect()}
-    assert len(stages - {"Total"}) == 15 and "otros" not in stages
+def test_preview_counts_an_account_once(spark):
+    rows = spark.createDataFrame(
+        [("30", "RR", "1", "3002", 50), ("60", "RR", "1", "3001", 70), ("60", "RR", "1", "3003", 70), ("otros", None, "2", "3001", 5)],
+        "Edad_Mora string, CRM string, Cuenta_Next string, Dato_Contacto string, DEUDA_REAL long")
+    cells = {(r["stage"], r["origin"]): tuple(r)[2:] for r in campaign_reports.campaign_preview_from(rows).collect()}
+    assert len({stage for stage, _ in cells} - {"Total", "otros"}) == 15
+    assert cells["30", "RR"] == (0, 0, 1) and cells["60", "RR"] == (1, 70, 2) and cells["otros", None] == (1, 5, 1)
+    assert cells["Total", "Total"] == (2, 75, 4) and cells["30", "BSCS"] == (0, 0, 0)
+
+
+def test_preview_adds_up_the_finished_list(spark, sf001):
+    campaign = campaigns.telecom_sms(spark, sf001).select("CRM", "Cuenta_Next").collect()
+    cells = {(r["stage"], r["origin"]): r for r in campaign_reports.campaign_preview(spark, sf001).collect()}
+    assert {o for _, o in cells} - {"Total"} == {r["CRM"] for r in campaign} | set(rules.ORIGINS)
+    assert cells["Total", "Total"]["contact_rows"] == len(campaign)
+    assert cells["Total", "Total"]["accounts"] == len({r["Cuenta_Next"] for r in campaign})
+
+
+def test_sms_list_shuffles_each_account_row_once(spark, sf001):
+    plan = campaigns.telecom_sms(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_only_csv_files_count_as_sms(spark):
+    sends = spark.createDataFrame([("SMS/a.csv", "7"), ("SMS/a.txt", "7"), ("EMAIL/a.csv", "7")],
+                                  "file_name string, Cuenta string").selectExpr(
+        "*", "'1' AS Cuenta_Next", "'30' AS Edad_Mora", "'30' AS Edad_de_Mora", "'' AS NOMBRE_CAMPANA", "'' AS status",
+        "'' AS source_id", "'' AS first_name")
+    assert feedback.touches_sms_from(sends).first()["Cantidad"] == 1
+    counts = feeds.touch_count_updates(feeds.touch_rows(sends, sends)).where("Recurso = 'Mensajeria'")
+    assert counts.first()["Cantidad"] == 1
 
 
 def test_one_word_names_are_greeted(spark):
@@ -96,3 +125,16 @@ def test_one_word_names_are_greeted(spark):
     rows = spark.createDataFrame([(None, "MADONNA", "RR", "Hogar", "$ 5", "9", "10%", "31/12/2026")], columns)
     row = campaign_reports.render_messages(rows).first()
     assert all(row[f"SMS_{i}"] for i in range(1, 22)) and "MADONNA" in row["SMS_1"]
+
+
+def test_folder_scans_keep_quoted_values(spark, scratch_dir):
+    line = '"p ""q;r"" s";3; x \n'
+    with open(os.path.join(scratch_dir, "one.csv"), "w") as file:
+        file.write('"a;b";c;d\n' + line)
+    with open(os.path.join(scratch_dir, "two.csv"), "w") as file:
+        file.write("d;c\n0;" + '"two\nlines"\n')
+    rows = {r["file_name"]: r for r in scan_folder(spark, scratch_dir, csv_sep=";", multi_line=True).collect()}
+    assert tuple(rows["one.csv"])[:3] == ('p "q;r" s', "3", " x ") and rows["two.csv"]["c"] == "two\nlines"
+    assert rows["two.csv"]["a;b"] is None
+    same = scan_same_layout(spark, scratch_dir, ["x", "y", "z"]).where("y = '3'").first()
+    assert tuple(same) == ('p "q;r" s', "3", " x ")
