@@ -2,21 +2,23 @@
 
 Files land in a folder in any order, possibly days late and repeating earlier calls. The
 file source records every processed file in the query's checkpoint, so a restarted query
-resumes where it stopped and no file is counted twice. Aggregates live in Spark's state
-store (use the RocksDB provider on a cluster) and leave through `upsert_table` sinks.
+resumes where it stopped and no file is counted twice. What a batch adds is stored in a
+`MergedTable`, so calls and sends that come back months later still count once, and no state grows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from outreach import rules
 from outreach.functions import dates as dt
 from outreach.plans import feedback as fb
 from outreach.sources.versions import publish
-from outreach.streaming.upsert_table import batch_writer, read_latest
+from outreach.streaming.merged_table import MergedTable
 
 CALL_LOG_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("file_time", TimestampNTZType())]
@@ -35,35 +37,39 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
     return reader.parquet(folder)
 
 
-def _run(query_builder, available_now: bool = True):
-    query = query_builder.trigger(availableNow=True).start() if available_now else query_builder.start()
-    if available_now:
-        query.awaitTermination()
+def run_batches(rows: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None], available_now: bool = True):
+    """Hand each micro-batch with its number to `take`. A batch that failed comes again under its number."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
 # ---------------------------------------------------------------- distinct calls
 
 
-def distinct_call_updates(calls: DataFrame) -> DataFrame:
-    """Streaming aggregate: per distinct call, its first delivery and copy count so far."""
-    first = F.min(F.struct(F.col("file_time"), F.col("file_name")))
-    return calls.groupBy(*fb.CALL_COLUMNS).agg(first.alias("__first"), F.count(F.lit(1)).alias("copies")).select(
-        *fb.CALL_COLUMNS, F.col("__first.file_name").alias("first_file"),
-        F.col("__first.file_time").alias("first_seen"), "copies")
+def distinct_calls_table(path: str) -> MergedTable:
+    """Per distinct call, its first delivery and how many rows held it."""
+    delivery = StructType([StructField("file_time", TimestampNTZType()), StructField("file_name", StringType())])
+    schema = StructType([CALL_LOG_SCHEMA[c] for c in fb.CALL_COLUMNS]
+                        + [StructField("first", delivery), StructField("copies", LongType())])
+    return MergedTable(path, schema, {"first": F.min("first"), "copies": F.sum("copies")})
 
 
 def ingest_call_files(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                       files_per_batch: int | None = None):
     """Process every landed dialer file not yet seen and update the distinct-call table."""
+    table = distinct_calls_table(table_path)
     calls = read_landing(spark, landing, CALL_LOG_SCHEMA, files_per_batch)
-    writer = (distinct_call_updates(calls).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(table_path)))
-    return _run(writer)
+    rows = calls.select(*fb.CALL_COLUMNS, F.struct("file_time", "file_name").alias("first"), F.lit(1).cast("long").alias("copies"))
+    return run_batches(rows, checkpoint, table.add)
 
 
 def read_distinct_calls(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, list(fb.CALL_COLUMNS))
+    return distinct_calls_table(table_path).read(spark).select(
+        *fb.CALL_COLUMNS, F.col("first.file_name").alias("first_file"), F.col("first.file_time").alias("first_seen"), "copies")
 
 
 # ---------------------------------------------------------------- touch counts
@@ -95,10 +101,10 @@ def touch_rows(sends: DataFrame, calls: DataFrame) -> DataFrame:
     return sms.unionByName(email).unionByName(bot).unionByName(ivr)
 
 
-def touch_count_updates(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("Recurso", "Cuenta_Real").agg(
-        F.min("other").alias("Cuenta_Sin_Punto"), F.min("stage").alias("Marca"),
-        F.count(F.lit(1)).alias("Cantidad"))
+def touch_counts_table(path: str) -> MergedTable:
+    texts = [StructField(c, StringType()) for c in ("Recurso", "Cuenta_Real", "other", "stage")]
+    return MergedTable(path, StructType([*texts, StructField("Cantidad", LongType())]),
+                       {"other": F.min("other"), "stage": F.min("stage"), "Cantidad": F.sum("Cantidad")})
 
 
 def stream_touch_counts(spark: SparkSession, call_landing: str, send_landing: str, table_path: str,
@@ -106,13 +112,13 @@ def stream_touch_counts(spark: SparkSession, call_landing: str, send_landing: st
     """Keep per-account touch counts of every channel current as call and send files land."""
     calls = read_landing(spark, call_landing, CALL_LOG_SCHEMA, files_per_batch)
     sends = read_landing(spark, send_landing, SEND_LOG_SCHEMA, files_per_batch)
-    writer = (touch_count_updates(touch_rows(sends, calls)).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(batch_writer(table_path)))
-    return _run(writer)
+    rows = touch_rows(sends, calls).withColumn("Cantidad", F.lit(1).cast("long"))
+    return run_batches(rows, checkpoint, touch_counts_table(table_path).add)
 
 
 def read_touch_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, ["Recurso", "Cuenta_Real"]).select(*fb.TOUCH_COLUMNS)
+    counts = touch_counts_table(table_path).read(spark)
+    return counts.withColumnsRenamed({"other": "Cuenta_Sin_Punto", "stage": "Marca"}).select(*fb.TOUCH_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily totals with lateness
@@ -135,9 +141,11 @@ def daily_touch_events(sends: DataFrame, calls: DataFrame, lateness_days: int) -
     return events.withColumn("late", F.col("file_time") > deadline)
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
-    return events.groupBy("day", "channel").agg(
-        F.count_if(~F.col("late")).alias("touches"), F.count_if(F.col("late")).alias("late_events"))
+def daily_totals_table(path: str) -> MergedTable:
+    """On-time and late events of each day and channel; `seen` is when their latest file landed."""
+    schema = StructType([StructField("day", DateType()), StructField("channel", StringType()), StructField("touches", LongType()),
+                         StructField("late_events", LongType()), StructField("seen", TimestampNTZType())])
+    return MergedTable(path, schema, {"touches": F.sum("touches"), "late_events": F.sum("late_events"), "seen": F.max("seen")})
 
 
 def stream_daily_touches(spark: SparkSession, call_landing: str, send_landing: str, table_path: str,
@@ -148,26 +156,26 @@ def stream_daily_touches(spark: SparkSession, call_landing: str, send_landing: s
     sends = read_landing(spark, send_landing, SEND_LOG_SCHEMA, files_per_batch)
     events = daily_touch_events(sends, calls, lateness_days)
     late = (events.where("late").writeStream.format("parquet").option("path", late_path)
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late"))
-    totals = (daily_totals(events).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/totals")
-              .foreachBatch(batch_writer(table_path)))
-    return _run(late), _run(totals)
-
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late").trigger(availableNow=True).start())
+    late.awaitTermination()
+    rows = events.select("day", "channel", (~F.col("late")).cast("long").alias("touches"),
+                         F.col("late").cast("long").alias("late_events"), F.col("file_time").alias("seen"))
+    return late, run_batches(rows, f"{checkpoint.rstrip('/')}/totals", daily_totals_table(table_path).add)
 
-def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current daily totals: one row per (day, channel) that has on-time events."""
-    rows = read_latest(spark, table_path, ["day", "channel"])
-    return rows.where(F.col("touches") > 0).select("day", "channel", "touches", "late_events")
 
+def closed_days(totals: DataFrame, lateness_days: int, ended: bool = False) -> DataFrame:
+    """One row per (day, channel) with on-time events, of the days whose lateness allowance has passed.
 
-def closed_days(totals: DataFrame, latest_file_time, lateness_days: int) -> DataFrame:
-    """Days whose lateness allowance has passed at `latest_file_time`: safe to publish."""
+    The time that has passed is read from the files: it is when the latest one landed. Once the feeds have
+    `ended`, every day is closed.
+    """
+    latest = totals.agg(F.max("seen")).first()[0]
     deadline = F.date_add(F.col("day"), 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(lateness_days))
-    return totals.where(deadline < F.lit(latest_file_time).cast("timestamp_ntz"))
+    closed = F.lit(True) if ended else deadline < F.lit(latest).cast("timestamp_ntz")
+    return totals.where((F.col("touches") > 0) & closed).select("day", "channel", "touches", "late_events")
 
 
-def publish_closed_days(spark: SparkSession, table_path: str, published_root: str, latest_file_time,
-                        lateness_days: int) -> int:
-    """Publish the totals of all days closed at `latest_file_time`; later days wait for a later call."""
-    return publish(closed_days(read_daily_totals(spark, table_path), latest_file_time, lateness_days), published_root)
+def publish_closed_days(spark: SparkSession, table_path: str, published_root: str, lateness_days: int = 7,
+                        ended: bool = False) -> int:
+    """Publish the totals of all closed days; the others wait for a later call."""
+    return publish(closed_days(daily_totals_table(table_path).read(spark), lateness_days, ended), published_root)

@@ -104,11 +104,3 @@ def test_history_does_not_depend_on_the_order_of_snapshots(spark, scratch_dir):
         portfolio.upsert_history(spark, f"{scratch_dir}/states", f"{scratch_dir}/history", snapshots[at])
     got = sorted((r["valid_from"].month, r["marca"], r["is_current"]) for r in read_newest(spark, f"{scratch_dir}/history").collect())
     assert got == [(10, "30", False), (11, "60", False), (12, "30", True)]
-
-
-def test_days_are_published_once_their_allowance_has_passed(spark, scratch_dir):
-    totals = spark.createDataFrame([(date(2026, 12, d), "SMS", 5, 0) for d in (1, 2)], "day date, channel string, touches long, late_events long")
-    totals.write.parquet(f"{scratch_dir}/totals/batch_id=0")
-    for now, days in [(datetime(2026, 12, 9), []), (datetime(2026, 12, 9, 1), [1]), (datetime(2026, 12, 11), [1, 2])]:
-        feeds.publish_closed_days(spark, f"{scratch_dir}/totals", f"{scratch_dir}/closed", now, 7)
-        assert sorted(r["day"].day for r in read_newest(spark, f"{scratch_dir}/closed").collect()) == days

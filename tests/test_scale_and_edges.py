@@ -115,8 +115,7 @@ def test_only_csv_files_count_as_sms(spark):
         "*", "'1' AS Cuenta_Next", "'30' AS Edad_Mora", "'30' AS Edad_de_Mora", "'' AS NOMBRE_CAMPANA", "'' AS status",
         "'' AS source_id", "'' AS first_name")
     assert feedback.touches_sms_from(sends).first()["Cantidad"] == 1
-    counts = feeds.touch_count_updates(feeds.touch_rows(sends, sends)).where("Recurso = 'Mensajeria'")
-    assert counts.first()["Cantidad"] == 1
+    assert feeds.touch_rows(sends, sends).where("Recurso = 'Mensajeria'").count() == 1
 
 
 def test_one_word_names_are_greeted(spark):
