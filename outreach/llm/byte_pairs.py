@@ -27,7 +27,8 @@ from outreach.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20
+#: Text whose words are listed together. A worker holds a few times as much; smaller blocks list more words twice.
+BLOCK_BYTES = 8 << 20
 
 
 class BlockCodes(dict):
@@ -87,6 +88,7 @@ def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: b
         block, size, codes, last = TaskContext.get().partitionId() << 32, 0, BlockCodes(tokens, first), None
 
         def close() -> pa.RecordBatch:
+            codes.clear()
             new_words, dealt = list(codes.codes), {}
             for at, word in enumerate(new_words):
                 dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(at)
@@ -180,12 +182,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both uses below read the same shuffle, so texts are cut once and positions are kept once.
     positions = pretoken_positions(docs, text, keep, ranks, buckets).repartition("__block")
-    answers = encode_words(positions, ranks)
+    answers, first = encode_words(positions, ranks), max(read_ranks(ranks).values(), default=-1) + 1
     schema = StructType([StructField(c, positions.schema[c].dataType) for c in keep]
                         + [StructField("tokens", ArrayType(IntegerType()))])
 
     def assemble(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        first = max(read_ranks(ranks).values(), default=-1) + 1
         is_list = rows.column("__bucket").is_valid()
         lists, rows = rows.filter(is_list).select(["__bucket", "__at", "__words"]).to_pylist(), rows.filter(pc.invert(is_list))
         found = {a["bucket"]: a for a in answered.to_pylist()}

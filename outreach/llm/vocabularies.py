@@ -10,9 +10,11 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+
 #: Characters next to which a space may belong to a longer run of white space.
 _PLAIN = r"[^\s\u180e]"
 _SPACE_BETWEEN_WORDS = re.compile(f"(?<={_PLAIN}) (?={_PLAIN})")
@@ -21,6 +23,10 @@ _OTHER_CONTROLS = b"\t\v\f\r\x1c\x1d\x1e\x1f"
 _WIDE_SPACES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe1\xa0\x8e", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 
 
+#: Words that are encoded as one text.
+WORDS_AT_ONCE = 1000
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer file in `folder`, by default the one named by TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -56,6 +62,9 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(content.decode())
+        #: Whether an id's token begins with a space.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -64,6 +73,23 @@ class WordEncoder:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
+    def _words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word with a space before it.
+
+        Many words are encoded as one text, as a text of its own costs more than a word. Its ids are cut
+        at tokens that begin with a space. If a word holds a space itself, each is encoded on its own.
+        """
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            joined = b" " + b" ".join(part)
+            ids = self._encode([joined])[0] if joined.count(b" ") == len(part) else b""
+            starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])
+            if len(starts) == len(part):
+                ends = [*(4 * starts).tolist(), len(ids)]
+                yield from map(ids.__getitem__, map(slice, ends[:-1], ends[1:]))
+            else:
+                yield from self._encode([b" " + w for w in part])
+
     def ids(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """Each text's ids; NULL and empty texts have none."""
         parts = [split_at_spaces(t) if t else [b""] for t in texts]
@@ -77,7 +103,7 @@ class WordEncoder:
         again = unseen.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         unseen = list(unseen - again)
-        self.known.update(zip(unseen, self._encode([b" " + w for w in unseen]), strict=True))
+        self.known.update(zip(unseen, self._words(unseen), strict=True))
         find = self.known.__getitem__
         return [first + b"".join(map(find, words[1:])) for first, words in zip(firsts, parts, strict=True)]
 

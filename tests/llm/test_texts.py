@@ -188,10 +188,11 @@ def test_byte_pairs_there_and_back(spark, ranks):
 def test_words_encoded_apart_give_the_same_ids(json_file):
     encoder, pick = WordEncoder(json_file, limit=50), random.Random(1)
     pieces = [*" " * 8, *"ab1'.,\n\té世\x1c\x85\xa0 　\r", "<|endoftext|>", "'s", "  "]
-    for _ in range(3000):
-        text = "".join(pick.choices(pieces, k=pick.randrange(14)))
-        ids = np.frombuffer(encoder.ids([text.encode()])[0], "<u4").tolist()
-        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(14))) for _ in range(3000)]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for size in (1, 300):
+        ids = [i for at in range(0, len(texts), size) for i in encoder.ids([t.encode() for t in texts[at:at + size]])]
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == whole
 
 
 def test_chunked_counts(spark, json_file):
