@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
+from outreach.llm.texts import returning_memory
 from outreach.llm.token_files import id_lists
 from outreach.llm.vocabularies import read_ranks, split_at_spaces, tokenizer_file
 from outreach.sources.tables import read_table
@@ -118,7 +119,7 @@ def pretoken_positions(docs: DataFrame, text: str, keep: Sequence[str], ranks: b
         if codes.codes:
             yield close()
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(returning_memory(run), schema)
 
 
 def _is_text(token: bytes) -> bool:
@@ -164,9 +165,9 @@ def encode_words(positions: DataFrame, ranks: bytes) -> DataFrame:
                 [*batch.columns[:2], pa.array(digests, pa.int64()), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
                 names=["block", "bucket", "digest", "counts", "ids"])
 
-    lists = positions.mapInArrow(pick, "block long, bucket int, words binary")
+    lists = positions.mapInArrow(returning_memory(pick), "block long, bucket int, words binary")
     return lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        run, "block long, bucket int, digest long, counts binary, ids binary")
+        returning_memory(run), "block long, bucket int, digest long, counts binary, ids binary")
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -211,6 +212,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequen
                 begin = np.cumsum(size) - size
                 tokens.append(ids[np.arange(size.sum()) + np.repeat(starts[own] - begin, size)].tobytes())
             parts.append(part.select(keep).append_column("tokens", id_lists(tokens)))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(parts or [rows.select(keep).append_column("tokens", id_lists([]))])
 
     return positions.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)

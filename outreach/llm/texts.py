@@ -103,6 +103,17 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def returning_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`run`, after which the worker returns the memory of its Arrow buffers to the system.
+
+    Spark keeps several workers per executor waiting for later tasks, each with what it once used.
+    """
+    def wrapped(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return wrapped
+
+
 def annotate(frame: DataFrame, column: str, added: Sequence[StructField], start: Callable[[], Callable],
              keep: Sequence[str]) -> DataFrame:
     """The columns `keep` of `frame`, then `added`, computed from the texts in `column`.
@@ -132,7 +143,7 @@ def annotate(frame: DataFrame, column: str, added: Sequence[StructField], start:
                 own = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays([*own, *values], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(returning_memory(run), schema)
 
 
 def filter_texts(frame: DataFrame, column: str, start: Callable[[], Callable]) -> DataFrame:
@@ -150,4 +161,4 @@ def filter_texts(frame: DataFrame, column: str, start: Callable[[], Callable]) -
                 part = batch.slice(first, SLICE_ROWS)
                 texts = part.column(at).cast(pa.binary()).to_pylist()
                 yield part.filter(pa.array(accept(texts), pa.bool_()))
-    return frame.mapInArrow(run, frame.schema)
+    return frame.mapInArrow(returning_memory(run), frame.schema)
