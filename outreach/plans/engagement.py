@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outreach import rules
 from outreach.functions import dates as dt
+from outreach.functions import labels as lb
 from outreach.functions import phones as ph
 from outreach.functions import text as tx
 from outreach.operators.dedup import keep_lowest
@@ -21,7 +22,7 @@ from outreach.plans import feedback as fb
 from outreach.plans import intake
 from outreach.plans.portfolio import mobile_array, one_row_per_account, read_portfolio, valid_phone_array
 from outreach.spec import DEFAULT_AS_OF
-from outreach.sources.tables import CALL_LOG, DIRECTORY, SEND_LOG, read_table
+from outreach.sources.tables import CALL_LOG, SEND_LOG, landed_by, read_table
 from outreach.sources.versions import publish, read_newest
 
 CHANNELS: tuple[str, ...] = ("IVR", "SMS", "EMAIL", "BOT")
@@ -51,26 +52,37 @@ def email_account_map(portfolio: DataFrame) -> DataFrame:
         .groupBy("email_key").agg(F.min("acct").alias("acct"))
 
 
-def touch_events(spark: SparkSession, base: str) -> DataFrame:
-    """One row per touch event: (account, day, channel).
+def call_touches(calls: DataFrame, *keep: Column) -> DataFrame:
+    """(account, day, channel, *keep) of the calls with a touch status, dated by local call day."""
+    return calls.where(lb.is_touch("status")).select(
+        F.translate("source_id", "-", "").alias("account"), F.to_date(dt.call_time("last_local_call_time")).alias("day"),
+        F.lit("IVR").alias("channel"), *keep)
+
 
-    Dialer calls are distinct calls with a touch status, dated by local call day; sends are
-    distinct send rows dated by `Fecha_Envio`. Email sends carry only the next-system account
-    and are mapped back to the telecom account. Events without a day or account are dropped.
+def send_touches(sends: DataFrame, email_accounts: DataFrame, *keep: Column) -> DataFrame:
+    """(account, day, channel, *keep) of SMS, bot and email sends, dated by `Fecha_Envio`.
+
+    Email sends carry only the next-system account; `email_accounts` maps it back to the telecom account.
     """
-    calls = fb.distinct_decoded_calls(spark, base).where(F.col("touch")).select(
-        F.translate("source_id", "-", "").alias("account"), F.to_date("call_time").alias("day"),
-        F.lit("IVR").alias("channel"))
-    sends = read_table(spark, base, SEND_LOG).select(*fb.SEND_COLUMNS).distinct()
     channel = F.substring_index("file_name", "/", 1)
-    sends = sends.select(channel.alias("channel"), dt.parse_dmy_date("Fecha_Envio").alias("day"),
-                         "Cuenta_Next", F.translate("Cuenta", ".", "").alias("email_key"))
-    direct = sends.where(F.col("channel").isin("SMS", "BOT")).select(
-        F.col("Cuenta_Next").alias("account"), "day", "channel")
-    mapping = email_account_map(read_portfolio(spark, base))
-    email = sends.where(F.col("channel") == "EMAIL").join(mapping, "email_key", "left").select(
-        F.col("acct").alias("account"), "day", "channel")
-    events = calls.unionByName(direct).unionByName(email)
+    sends = sends.select(channel.alias("channel"), dt.parse_dmy_date("Fecha_Envio").alias("day"), "Cuenta_Next",
+                         F.translate("Cuenta", ".", "").alias("email_key"), *keep)
+    kept = sends.columns[4:]
+    direct = sends.where(F.col("channel").isin("SMS", "BOT")).select(F.col("Cuenta_Next").alias("account"), "day", "channel", *kept)
+    email = sends.where(F.col("channel") == "EMAIL").join(email_accounts, "email_key", "left").select(
+        F.col("acct").alias("account"), "day", "channel", *kept)
+    return direct.unionByName(email)
+
+
+def touch_events(spark: SparkSession, base: str, known_by: datetime | None = None) -> DataFrame:
+    """One row per touch event: (account, day, channel).
+
+    Events are distinct calls with a touch status and distinct sends. Those without a day or account are
+    dropped. With `known_by`, only files that had landed by then count.
+    """
+    calls, sends = (landed_by(read_table(spark, base, t), known_by) for t in (CALL_LOG, SEND_LOG))
+    events = call_touches(calls.select(*fb.CALL_COLUMNS).distinct()).unionByName(
+        send_touches(sends.select(*fb.SEND_COLUMNS).distinct(), email_account_map(read_portfolio(spark, base))))
     return events.where(F.col("account").isNotNull() & F.col("day").isNotNull())
 
 

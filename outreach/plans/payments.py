@@ -13,7 +13,7 @@ from outreach.plans import campaigns as cp
 from outreach.plans.campaign_reports import lists_from
 from outreach.plans.engagement import touch_events
 from outreach.plans.portfolio import net_units, one_row_per_account, read_portfolio
-from outreach.sources.tables import AUTO_PORTFOLIO, PAYMENTS, RETAIL_PORTFOLIO, read_table
+from outreach.sources.tables import AUTO_PORTFOLIO, PAYMENTS, RETAIL_PORTFOLIO, landed_by, read_table
 from outreach.session import checkpoint_root
 from outreach.spec import DEFAULT_AS_OF, DEFAULT_IVR_SPEC, CampaignSpec
 
@@ -42,26 +42,32 @@ def known_obligations(spark: SparkSession, base: str) -> DataFrame:
     return best.select("key", "match.portfolio", "match.account")
 
 
-def payments_load(spark: SparkSession, base: str) -> DataFrame:
-    """One row per distinct payment with its account, or the reasons why it cannot be applied.
-
-    Payments reported again in later files count once; `copies` says how often they came.
-    """
-    distinct = read_table(spark, base, PAYMENTS).groupBy(*PAYMENT_KEY).agg(
-        F.min("file_time").alias("first_seen"), F.count(F.lit(1)).alias("copies"))
+def match_payments(payments: DataFrame, obligations: DataFrame) -> DataFrame:
+    """Payments with their typed values, the account they are matched to, and why they cannot be applied."""
     value = F.trim("valor")
-    typed = distinct.withColumns({
+    typed = payments.withColumns({
         "key": obligation_key("obligacion"),
         "paid_on": dt.parse_date("fecha"),
         "amount": F.when(value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), value.try_cast("decimal(18,2)")),
     })
-    matched = typed.join(known_obligations(spark, base), "key", "left")
+    matched = typed.join(obligations, "key", "left")
     no_key = F.coalesce(F.col("key") == "", F.lit(True))
     checks = [("bad_amount", F.col("amount").isNull()), ("bad_date", F.col("paid_on").isNull()),
               ("no_account", no_key), ("unknown_account", ~no_key & F.col("account").isNull())]
     reasons = F.filter(F.array(*[F.when(c, F.lit(code)) for code, c in checks]), lambda x: x.isNotNull())
-    return matched.select(*PAYMENT_KEY, "portfolio", "account", "paid_on", "amount", "first_seen", "copies",
-                          reasons.alias("reasons"), (F.size(reasons) == 0).alias("applied"))
+    return matched.withColumn("reasons", reasons).withColumn("applied", F.size("reasons") == 0)
+
+
+def payments_load(spark: SparkSession, base: str, known_by: datetime | None = None) -> DataFrame:
+    """One row per distinct payment with its account, or the reasons why it cannot be applied.
+
+    Payments reported again in later files count once; `copies` says how often they came. With
+    `known_by`, only files that had landed by then count.
+    """
+    distinct = landed_by(read_table(spark, base, PAYMENTS), known_by).groupBy(*PAYMENT_KEY).agg(
+        F.min("file_time").alias("first_seen"), F.count(F.lit(1)).alias("copies"))
+    return match_payments(distinct, known_obligations(spark, base)).select(
+        *PAYMENT_KEY, "portfolio", "account", "paid_on", "amount", "first_seen", "copies", "reasons", "applied")
 
 
 def write_payments(payments: DataFrame, applied_path: str, unapplied_path: str) -> None:
@@ -70,10 +76,10 @@ def write_payments(payments: DataFrame, applied_path: str, unapplied_path: str)
     payments.where("NOT applied").drop("applied").write.mode("errorifexists").parquet(unapplied_path)
 
 
-def daily_telecom_payments(spark: SparkSession, base: str) -> DataFrame:
+def daily_telecom_payments(spark: SparkSession, base: str, known_by: datetime | None = None) -> DataFrame:
     """(account, paid_on, payments, amount, paid) of applied telecom payments; `paid` tells whether
     any was above zero, as reversals are negative."""
-    applied = payments_load(spark, base).where(F.col("applied") & (F.col("portfolio") == "telecom"))
+    applied = payments_load(spark, base, known_by).where(F.col("applied") & (F.col("portfolio") == "telecom"))
     return applied.groupBy("account", "paid_on").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("amount"),
         F.max(F.col("amount") > 0).alias("paid"))
@@ -126,17 +132,40 @@ def recovery_curve(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
     return curve.withColumn("rate", rate)
 
 
+def account_terms(portfolio: DataFrame) -> DataFrame:
+    """(cuenta, assigned, net, delivered) of each telecom account: when it was assigned, its net amount,
+    and its payment type as delivered."""
+    accounts = one_row_per_account(portfolio)
+    blank = tx.is_blank("tipo_pago")
+    return accounts.select(
+        F.col("acct").alias("cuenta"), dt.parse_date("fecha_asignacion").alias("assigned"),
+        net_units(accounts).alias("net"), F.when(blank, "Sin Pago").otherwise(F.col("tipo_pago")).alias("delivered"))
+
+
+def contacts_after_payoff(terms: DataFrame, payments: DataFrame, touches: DataFrame) -> DataFrame:
+    """(account, day, channel, paid_off, days_after, touches): contacts made after an account was paid in full.
+
+    `paid_off` is the first day on which the payments (account, paid_on, amount) since the account's
+    assignment reach its net amount. A later reversal does not undo it. `touches` are (account, day, channel).
+    """
+    since = payments.join(terms.select(F.col("cuenta").alias("account"), "assigned", "net"), "account").where(
+        F.coalesce(F.col("paid_on") >= F.col("assigned"), F.lit(True)))
+    daily = since.groupBy("account", "net", "paid_on").agg(F.sum("amount").alias("amount"))
+    so_far = F.sum("amount").over(Window.partitionBy("account").orderBy("paid_on"))
+    paid_off = daily.withColumn("paid", so_far).where((F.col("paid") > 0) & (F.col("paid") >= F.col("net"))).groupBy(
+        "account").agg(F.min("paid_on").alias("paid_off"))
+    counts = touches.groupBy("account", "day", "channel").agg(F.count(F.lit(1)).alias("touches"))
+    return counts.join(paid_off, "account").where(F.col("day") > F.col("paid_off")).select(
+        "account", "day", "channel", "paid_off", F.datediff("day", "paid_off").alias("days_after"), "touches")
+
+
 def campaigns_after_payments(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per telecom account with what it paid from its assignment to the run day, its
     payment type after that, and whether the payments take it off the campaigns.
 
     Accounts without a readable assignment date count all payments up to the run day.
     """
-    accounts = one_row_per_account(read_portfolio(spark, base))
-    blank = tx.is_blank("tipo_pago")
-    accounts = accounts.select(
-        F.col("acct").alias("cuenta"), dt.parse_date("fecha_asignacion").alias("assigned"),
-        net_units(accounts).alias("net"), F.when(blank, "Sin Pago").otherwise(F.col("tipo_pago")).alias("delivered"))
+    accounts = account_terms(read_portfolio(spark, base))
     in_time = (F.col("paid_on") <= dt.as_of_date(as_of)) & F.coalesce(F.col("paid_on") >= F.col("assigned"), F.lit(True))
     payments = daily_telecom_payments(spark, base)
     joined = accounts.join(payments, (F.col("cuenta") == F.col("account")) & in_time, "left")

@@ -6,7 +6,10 @@ columns they use, so Catalyst prunes the scan to those columns and pushes filter
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TELECOM_PORTFOLIO = "portfolio"
 AUTO_PORTFOLIO = "auto_portfolio"
@@ -25,3 +28,10 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
+
+
+def landed_by(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    """The rows of files that had landed by `moment`; all rows without one."""
+    if moment is None:
+        return rows
+    return rows.where(F.col("file_time") <= F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -62,6 +62,10 @@ class MergedTable:
         later = [f for n, f in self._finished(spark, "batch").items() if n > start and (last is None or n <= last)]
         return ([bases[start]] if bases else []) + sorted(later)
 
+    def part(self, spark: SparkSession, batch: int) -> DataFrame:
+        """What batch `batch` added."""
+        return spark.read.schema(self.schema).parquet(self._finished(spark, "batch")[batch])
+
     def read(self, spark: SparkSession, last: int | None = None) -> DataFrame:
         """The table after batch `last`, or after all batches; empty before the first."""
         parts = self.parts(spark, last)

@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from outreach import rules
 from outreach.plans import feedback
+from outreach.plans.campaigns import PORTFOLIO_COLUMNS
 from outreach.sources.versions import read_newest
-from outreach.streaming import feeds
+from outreach.streaming import feeds, payoff_alerts
 
 
 def call_file(spark, landing, day, accounts, landed=None):
@@ -61,3 +63,42 @@ def test_days_close_after_their_allowance(spark, scratch_dir, touch_status):
     assert published() == {1: (2, 1)}
     assert published(ended=True) == {1: (2, 1), 2: (1, 0), 9: (1, 0)}
     assert spark.read.parquet(f"{scratch_dir}/late").first()["day"] == date(2026, 12, 1)
+
+
+def test_payoff_alerts_are_corrected_by_late_payments(spark, scratch_dir):
+    """The portfolio, payments and calls are made up for the test."""
+    base, payments, calls, sends = (f"{scratch_dir}/{n}" for n in ("base", "payments", "calls", "sends"))
+    account = dict.fromkeys(PORTFOLIO_COLUMNS) | {"identificacion": "1", "cuenta": "4-0", "cuenta2": "9", "Mod_init_cta": "100",
+                                                  "fecha_asignacion": "2026-12-01"}
+    text = ", ".join(f"`{c}` string" for c in PORTFOLIO_COLUMNS)
+    spark.createDataFrame([tuple(account.values())], text).write.parquet(f"{base}/portfolio.parquet")
+    spark.createDataFrame([], "cuenta string").write.parquet(f"{base}/auto_portfolio.parquet")
+    spark.createDataFrame([], "Llave string").write.parquet(f"{base}/retail_portfolio.parquet")
+    spark.createDataFrame([], feeds.SEND_LOG_SCHEMA).write.parquet(sends)
+
+    def pay(day, amount):
+        rows = [("p.csv", datetime(2026, 12, 30), "40", "1", f"{day:02}/12/2026", str(amount), None)]
+        spark.createDataFrame(rows, payoff_alerts.PAYMENT_SCHEMA).coalesce(1).write.mode("append").parquet(payments)
+
+    def given():
+        alerts = payoff_alerts.stream_payoff_alerts(spark, base, payments, calls, sends, f"{scratch_dir}/alerts", f"{scratch_dir}/ckpt")
+        batch = max(int(p.rsplit("=", 1)[1].split("-")[0]) for p in alerts.changes.parts(spark))
+        return ({(r["day"].day, r["paid_off"].day, r["touches"]) for r in alerts.read(spark).collect()},
+                {(r["day"].day, r["change"]) for r in alerts.changes.part(spark, batch).collect()})
+
+    status = rules.TOUCH_CODES[0]
+    for day in (5, 10):
+        rows = [("a.csv", datetime(2026, 12, day, 20), f"2026-12-{day:02} 10:00:00", status, "1", "4-0", "5", "3001", "RR", "30", None)]
+        spark.createDataFrame(rows * 2, feeds.CALL_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(calls)
+    pay(1, 60)
+    assert given() == (set(), set())
+    pay(7, 40)
+    assert given() == ({(10, 7, 1)}, {(10, "new")})
+    pay(3, 41)
+    assert given() == ({(5, 3, 1), (10, 3, 1)}, {(5, "new"), (10, "changed")})
+    pay(3, 41)
+    assert given() == ({(5, 3, 1), (10, 3, 1)}, set())
+    pay(2, -10)
+    assert given() == ({(10, 7, 1)}, {(5, "withdrawn"), (10, "changed")})
+    pay(12, -500)
+    assert given() == ({(10, 7, 1)}, set())
