@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from outreach.operators.ordering import contiguous_batches, with_read_position
 AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Files whose first lines are fetched at the same time.
+HEADERS_AT_ONCE = 16
+
+
 def _path(spark: SparkSession, path: str):
     """A Hadoop path and its file system."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,23 +79,24 @@ def scan_same_layout(spark: SparkSession, folder: str, columns: Sequence[str], s
     return spark.read.options(**AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
 
 
-def _list_files(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> list[str]:
-    """Files under `folder` (recursively) ending in one of `suffixes`, via Hadoop FileSystem."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath().toString()
-        if any(p.endswith(s) for s in suffixes):
-            out.append(p)
-    return sorted(out)
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, file_name) of all `.csv` and `.txt` files in a folder tree; `file_name` is relative to `folder`.
+
+    Spark lists the folders in parallel and reads no content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,txt}")
+             .load(folder).select("path"))
+    return files.select("path", name_within(folder, F.col("path")))
+
+
+def name_within(folder: str, path: Column) -> Column:
+    """File paths relative to `folder`, which lies above them, as `file_name`."""
+    root = folder.rstrip("/").split("://")[-1].removeprefix("file:")
+    return F.regexp_replace(path, rf"^.*?\Q{root}/\E", "").alias("file_name")
 
 
 def _header(spark: SparkSession, path: str) -> str:
-    """The first line of a file, read directly: no Spark job for each file."""
+    """The first line of a file, read directly, as other lines are not needed."""
     file, fs = _path(spark, path)
     io = spark._jvm.java.io
     reader = io.BufferedReader(io.InputStreamReader(fs.open(file), "UTF-8"))
@@ -101,7 +107,7 @@ def _header(spark: SparkSession, path: str) -> str:
 
 
 def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: str = "\t",
-                suffixes: Sequence[str] = (".csv", ".txt"), multi_line: bool = False) -> DataFrame:
+                multi_line: bool = False) -> DataFrame:
     """A folder tree whose files differ in columns, as one table united by column name.
 
     `.txt` files are tab-separated, `.csv` files use `csv_sep`. Files are grouped by
@@ -110,17 +116,16 @@ def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: s
     `file_name` holds the path relative to `folder`. With `multi_line`, quoted values may hold
     line breaks; each file is then read by one task.
     """
-    return scan_files(spark, folder, _list_files(spark, folder, suffixes), csv_sep, txt_sep, multi_line)
+    return scan_files(spark, folder, [r[0] for r in files_in(spark, folder).select("path").collect()], csv_sep, txt_sep, multi_line)
 
 
 def scan_files(spark: SparkSession, folder: str, files: Sequence[str], csv_sep: str = ",", txt_sep: str = "\t",
                multi_line: bool = False) -> DataFrame:
     """`scan_folder` for chosen files below `folder`."""
     groups: dict[tuple[str, str], list[str]] = {}
-    for path in files:
-        sep = txt_sep if path.endswith(".txt") else csv_sep
-        groups.setdefault((sep, _header(spark, path)), []).append(path)
-    root = folder.rstrip("/")
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files), strict=True):
+            groups.setdefault((txt_sep if path.endswith(".txt") else csv_sep, header), []).append(path)
     out: DataFrame | None = None
     for (sep, header), paths in groups.items():
         cols = next(csv.reader([header], delimiter=sep), [])
@@ -129,9 +134,7 @@ def scan_files(spark: SparkSession, folder: str, files: Sequence[str], csv_sep:
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
         return spark.createDataFrame([], StructType([StructField("file_name", StringType())]))
-    root_path = root.split("://")[-1]
-    rel = F.regexp_replace(plain_path("file_name"), r"^.*?\Q" + root_path + r"/\E", "")
-    return out.withColumn("file_name", rel)
+    return out.withColumn("file_name", name_within(folder, plain_path("file_name")))
 
 
 def count_lines(spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:

@@ -75,8 +75,8 @@ def read_distinct_calls(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- touch counts
 
 
-def touch_rows(sends: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per touch: (Recurso, Cuenta_Real, other account, stage), the rows every touch count
+def touch_rows(sends: DataFrame, calls: DataFrame, *keep: str) -> DataFrame:
+    """Per touch: (Recurso, Cuenta_Real, other account, stage, *keep), the rows every touch count
     aggregates; works on batch and streaming inputs alike."""
     def stage_or_zero(c):
         return F.when(F.coalesce(F.trim(c) == "", F.lit(True)), F.lit("0")).otherwise(c)
@@ -84,23 +84,28 @@ def touch_rows(sends: DataFrame, calls: DataFrame) -> DataFrame:
     sms = sends.where(F.col("file_name").startswith("SMS/") & F.col("file_name").endswith(".csv")).select(
         F.lit("Mensajeria").alias("Recurso"),
         F.coalesce(F.when(F.trim("Cuenta") != "", F.trim("Cuenta")), F.lit("0")).alias("Cuenta_Real"),
-        F.col("Cuenta_Next").alias("other"), stage_or_zero(F.col("Edad_Mora")).alias("stage"))
+        F.col("Cuenta_Next").alias("other"), stage_or_zero(F.col("Edad_Mora")).alias("stage"), *keep)
     email_acct = F.trim("Cuenta")
     email = sends.where(F.col("file_name").startswith("EMAIL/") & email_acct.isNotNull()
                         & ~email_acct.isin("", "0")).select(
         F.lit("EMAIL").alias("Recurso"), email_acct.alias("Cuenta_Real"), email_acct.alias("other"),
-        stage_or_zero(F.col("Edad_Mora")).alias("stage"))
+        stage_or_zero(F.col("Edad_Mora")).alias("stage"), *keep)
     bot_stage = F.coalesce(F.col("Edad_de_Mora"), F.col("NOMBRE_CAMPANA"), F.col("Edad_Mora"))
     bot = sends.where(F.col("file_name").startswith("BOT/")).select(
         F.lit("BOT").alias("Recurso"), F.trim("Cuenta_Next").alias("Cuenta_Real"), F.col("Cuenta").alias("other"),
-        stage_or_zero(bot_stage).alias("stage"))
+        stage_or_zero(bot_stage).alias("stage"), *keep)
     acct = F.translate(F.col("source_id"), "-", "")
     ivr = calls.where(F.col("status").isin(*rules.TOUCH_CODES)).select(
         F.lit("IVR").alias("Recurso"), acct.alias("Cuenta_Real"), acct.alias("other"),
-        stage_or_zero(F.col("first_name")).alias("stage"))
+        stage_or_zero(F.col("first_name")).alias("stage"), *keep)
     return sms.unionByName(email).unionByName(bot).unionByName(ivr)
 
 
+def merge_touch_counts(rows: DataFrame) -> DataFrame:
+    """Touch rows or counts of several files as one count per channel and account."""
+    return touch_counts_table("").merged(rows)
+
+
 def touch_counts_table(path: str) -> MergedTable:
     texts = [StructField(c, StringType()) for c in ("Recurso", "Cuenta_Real", "other", "stage")]
     return MergedTable(path, StructType([*texts, StructField("Cantidad", LongType())]),
