@@ -40,3 +40,18 @@ def contiguous_batches(df: DataFrame, position_col: str, n_batches: int, total:
     size = max(1, total // n_batches)
     batch = F.least(F.floor((F.col(position_col) - 1) / F.lit(size)) + 1, F.lit(n_batches)).cast("int")
     return df.withColumn(batch_col, batch)
+
+
+def with_file_position(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan 1..n by file path and place in the file.
+
+    Spark reads files in splits, in an order of its own. Rows are counted per split, whose number grows
+    with the data only as that of tasks does; every row adds its place in the split to those before.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"),
+                       F.monotonically_increasing_id().alias("__mid"))
+    splits = tagged.groupBy("__file", "__start").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    before = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("__file", "__start", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__off"))
+    return tagged.join(F.broadcast(offsets), ["__file", "__start"]).withColumn(
+        name, F.col("__mid") + F.col("__off")).drop("__file", "__start", "__mid", "__off")

@@ -282,11 +282,13 @@ def ivr_list_from(prepared: DataFrame, spec: CampaignSpec) -> DataFrame:
     )
 
 
-def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_DIALER_SPEC) -> DataFrame:
+def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_DIALER_SPEC,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Predictive-dialer list: one row per phone for the chosen due dates.
 
     Like the IVR list but without restaging refinanced accounts and without amounts in the
-    output; empty filler columns keep the dialer's upload layout.
+    output; empty filler columns keep the dialer's upload layout. The prepared columns named in
+    `extra` come at its end.
     """
     rows = ivr_rows(spark, base, spec, restage=False)
     return rows.select(
@@ -302,6 +304,7 @@ def telecom_dialer(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_
         dt.days_between(dt.as_of_date(spec.as_of), F.col("due_date")).alias("DIAS DE MORA"),
         F.col("discount").alias("DESCUENTO"),
         ph.dialer_line_type(F.col("phone")).alias("Tipo de Linea"),
+        *extra,
     )
 
 

@@ -57,9 +57,9 @@ def repair_assignment(raw: DataFrame) -> DataFrame:
     A blank field 18 means fields 17-40 were exported joined by `;` in field 17; a blank
     field 42 means the same for fields 41-51 in field 41. The two checks read the cells as
     delivered. Field 52 holds the active lines joined by `,`: lines one to four go to 52-55,
-    and 56 keeps the fifth and later ones.
+    and 56 keeps the fifth and later ones. Rows are numbered as they are read, unless `raw` numbers them.
     """
-    positioned = with_read_position(raw, "source_row")
+    positioned = raw if "source_row" in raw.columns else with_read_position(raw, "source_row")
     original = {n: F.col(raw_field(n)) for n in range(1, N_FIELDS + 1)}
     fixed = _respread(original, original, 17, N_FIELDS)
     fixed = _respread(fixed, original, 41, N_FIELDS)

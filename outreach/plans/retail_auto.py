@@ -273,9 +273,11 @@ AUTO_EMAIL_COLUMNS = AUTO_COLUMNS + ("email1", "cuenta2", "marca", "origen", "Mo
                                      "referencia", "fecha_vencimiento", "tipo_pago")
 
 
-def auto_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_AUTO_SPEC) -> DataFrame:
+def auto_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_AUTO_SPEC,
+               extra: tuple[str, ...] = ()) -> DataFrame:
     """Auto email list: one row per eligible loan and usable email cell, with the auto
-    exclusion lists applied (a wrong phone does not stop an email)."""
+    exclusion lists applied (a wrong phone does not stop an email). The prepared columns named
+    in `extra` come at its end."""
     raw = read_table(spark, base, AUTO_PORTFOLIO).select(*AUTO_EMAIL_COLUMNS)
     with_missing = raw.withColumns({c: F.lit(None).cast("string") for c in (
         "marca_refinanciado", "ciudad", "fechagestion_contactodirecto", "fecha_asignacion", "fechapromesa",
@@ -292,7 +294,7 @@ def auto_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_AUTO
         F.col("discount").alias("descuento"), "rango", "tipo_de_cliente",
         mn.format_money(F.col("net_units")).alias("Form_Moneda"), F.col("name").alias("Nombre_Completo"),
         F.col("reference").alias("Referencia"), F.col("acct_next").alias("Cuenta"),
-        F.lit("1").alias("A"), F.lit("CONTEO").alias("B"), F.lit("FORMULA").alias("C"),
+        F.lit("1").alias("A"), F.lit("CONTEO").alias("B"), F.lit("FORMULA").alias("C"), *extra,
     )
 
 
