@@ -133,12 +133,12 @@ def recovery_curve(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
 
 
 def account_terms(portfolio: DataFrame) -> DataFrame:
-    """(cuenta, assigned, net, delivered) of each telecom account: when it was assigned, its net amount,
-    and its payment type as delivered."""
+    """(cuenta, debtor, assigned, net, delivered) of each telecom account: who owes, when it was assigned,
+    its net amount, and its payment type as delivered."""
     accounts = one_row_per_account(portfolio)
     blank = tx.is_blank("tipo_pago")
     return accounts.select(
-        F.col("acct").alias("cuenta"), dt.parse_date("fecha_asignacion").alias("assigned"),
+        F.col("acct").alias("cuenta"), F.trim("identificacion").alias("debtor"), dt.parse_date("fecha_asignacion").alias("assigned"),
         net_units(accounts).alias("net"), F.when(blank, "Sin Pago").otherwise(F.col("tipo_pago")).alias("delivered"))
 
 
@@ -165,17 +165,22 @@ def campaigns_after_payments(spark: SparkSession, base: str, as_of: datetime = D
 
     Accounts without a readable assignment date count all payments up to the run day.
     """
+    return balances(spark, base, as_of).drop("debtor")
+
+
+def balances(spark: SparkSession, base: str, as_of: datetime) -> DataFrame:
+    """`campaigns_after_payments` with each account's debtor."""
     accounts = account_terms(read_portfolio(spark, base))
     in_time = (F.col("paid_on") <= dt.as_of_date(as_of)) & F.coalesce(F.col("paid_on") >= F.col("assigned"), F.lit(True))
     payments = daily_telecom_payments(spark, base)
     joined = accounts.join(payments, (F.col("cuenta") == F.col("account")) & in_time, "left")
-    sums = joined.groupBy("cuenta", "assigned", "net", "delivered").agg(
+    sums = joined.groupBy("cuenta", "debtor", "assigned", "net", "delivered").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid"), F.max("paid_on").alias("last_payment"))
     settled = (F.col("paid") > 0) & F.coalesce(F.col("paid") >= F.col("net"), F.lit(False))
     in_part = (F.col("paid") > 0) & (F.col("delivered") != "Pago Total")
     typed = sums.withColumn("payment_type", F.when(settled, "Pago Total").when(in_part, "Pago Parcial")
                             .otherwise(F.col("delivered")))
-    return typed.select("cuenta", "assigned", "net", "paid", (F.col("net") - F.col("paid")).cast(MONEY).alias("balance"),
+    return typed.select("cuenta", "debtor", "assigned", "net", "paid", (F.col("net") - F.col("paid")).cast(MONEY).alias("balance"),
                         "last_payment", "payment_type", (~F.col("payment_type").isin("Pago Parcial", "Sin Pago")).alias("excluded"))
 
 
