@@ -181,7 +181,7 @@ def _stage_or_zero(c: str) -> str:
 TOUCHES_SMS_SQL = f"""
 SELECT coalesce(nullif(trim("Cuenta"), ''), '0') AS "Cuenta_Real", min("Cuenta_Next") AS "Cuenta_Sin_Punto",
   min({_stage_or_zero('"Edad_Mora"')}) AS "Marca", 'Mensajeria' AS "Recurso", count(*) AS "Cantidad"
-FROM send_log WHERE starts_with(file_name, 'SMS/') GROUP BY 1
+FROM send_log WHERE starts_with(file_name, 'SMS/') AND ends_with(file_name, '.csv') GROUP BY 1
 """
 
 TOUCHES_EMAIL_SQL = f"""

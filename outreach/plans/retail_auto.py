@@ -300,8 +300,9 @@ def auto_email(spark: SparkSession, base: str, spec: CampaignSpec = DEFAULT_AUTO
 
 def auto_offer_summary(spark: SparkSession, base: str) -> DataFrame:
     """Loans, truncated debt, offers and top-band offers by range and client type."""
-    loans = keep_lowest(_auto(spark, base), ["acct"], ["identificacion"] + [c for c in AUTO_COLUMNS
-                                                                          if c != "identificacion"])
+    raw = read_table(spark, base, AUTO_PORTFOLIO).select(*AUTO_COLUMNS).withColumn("acct", tx.campaign_account("cuenta"))
+    # The copy is chosen by its values as delivered, before blank ones get their defaults.
+    loans = prepare_auto(keep_lowest(raw, ["acct"], ["identificacion"] + [c for c in AUTO_COLUMNS if c != "identificacion"]))
     top = F.col("offer") > F.lit(rules.AUTO_BANDS[-1][0])
     return loans.groupBy("rango", "tipo_de_cliente").agg(
         F.count(F.lit(1)).alias("loans"),
