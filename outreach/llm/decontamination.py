@@ -4,7 +4,8 @@ An item leaks into a document that holds at least `threshold` of the item's word
 Items are partitioned by size, and each size has its own sketch: the smallest shingle hashes of
 the item, one more than it may lack. A document that misses the whole sketch lacks too much, so
 looking up its shingles in the sketches finds every leak; the exact share of shingles is then
-computed for what was found. Documents are read once and never shuffled.
+computed for what was found. Items too short for a shingle have partitions of their own, with
+shingles of the item's length. Documents are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
-from outreach.llm.texts import WordHashes, filter_texts, windows
+from outreach.llm.texts import WordHashes, annotate, filter_texts, windows
 from outreach.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -29,9 +30,9 @@ BLOCK_CHARS = 32 << 20
 _LETTERS = bytes(32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
 
 
-def shingles(text: bytes | None, hashes: WordHashes, size: int) -> np.ndarray:
-    """Hashes of the text's runs of `size` words, without regard to case and punctuation."""
-    return windows(hashes.of((text or b"").translate(_LETTERS)), size)
+def word_hashes(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+    """The text's words, without regard to case and punctuation."""
+    return hashes.of((text or b"").translate(_LETTERS))
 
 
 @dataclass
@@ -44,22 +45,18 @@ class SizePartition:
 
 
 class Items:
-    """One block of benchmark items, ready to be looked up."""
+    """Items of one shingle length, ready to be looked up."""
 
     FILTER_BITS = 22
 
-    def __init__(self, keys: list, texts: list[bytes | None], size: int, threshold: float):
-        hashes = WordHashes()
-        sets = [np.unique(shingles(t, hashes, size)) for t in texts]
-        self.keys = [k for k, s in zip(keys, sets, strict=True) if len(s)]
-        self.sets = [s for s in sets if len(s)]
+    def __init__(self, length: int, keys: list, sets: list[np.ndarray], threshold: float):
+        self.length, self.keys, self.sets = length, keys, sets
         self.partitions = []
         self.seen = np.zeros(1 << self.FILTER_BITS, bool)
-        sizes = np.array([len(s) for s in self.sets])
-        for scale in np.unique(np.frexp(sizes)[1]) if len(sizes) else ():
+        sizes = np.array([len(s) for s in sets])
+        for scale in np.unique(np.frexp(sizes)[1]):
             owners = np.flatnonzero(np.frexp(sizes)[1] == scale)
-            sketches = [self.sets[i][:len(self.sets[i]) - int(np.ceil(threshold * len(self.sets[i]) - 1e-9)) + 1]
-                        for i in owners]
+            sketches = [sets[i][:len(sets[i]) - int(np.ceil(threshold * len(sets[i]) - 1e-9)) + 1] for i in owners]
             self.partitions.append(SizePartition(
                 int(np.ceil(threshold * sizes[owners].min() - 1e-9)), np.concatenate(sketches),
                 np.repeat(owners, [len(s) for s in sketches])))
@@ -68,8 +65,11 @@ class Items:
     def _slot(self, values: np.ndarray) -> np.ndarray:
         return (values >> np.uint64(64 - self.FILTER_BITS)).astype(np.int64)
 
-    def found_in(self, document: np.ndarray, threshold: float) -> list[tuple[object, float]]:
-        """(item, share of its shingles) for each item of which the document holds enough."""
+    def found_in(self, words: np.ndarray, threshold: float) -> list[tuple[object, float]]:
+        """(item, share of its shingles) for each item of which a document of these words holds enough."""
+        if len(words) < self.length:
+            return []
+        document = windows(words, self.length)
         known = document[self.seen[self._slot(document)]]
         if not len(known):
             return []
@@ -83,21 +83,47 @@ class Items:
         return out
 
 
-def item_blocks(items: DataFrame, key: str, text: str, size: int, threshold: float) -> Iterator[Items]:
-    """The items in blocks of about `BLOCK_CHARS`, so that what is sent to executors stays bounded."""
+class Block(list):
+    """One block of benchmark items, by shingle length."""
+
+    def found_in(self, words: np.ndarray, threshold: float) -> list[tuple[object, float]]:
+        return [hit for items in self for hit in items.found_in(words, threshold)]
+
+
+def item_blocks(items: DataFrame, key: str, text: str, size: int, threshold: float) -> Iterator[Block]:
+    """The items in blocks of about `BLOCK_CHARS`, so that what is sent to executors stays bounded.
+
+    Tasks turn the items into shingles; the driver only puts a block together and hands it on.
+    """
+    def start():
+        hashes = WordHashes()
+
+        def cut(texts: list[bytes | None]) -> tuple[list[int], list[bytes]]:
+            words = [word_hashes(t, hashes) for t in texts]
+            lengths = [min(len(w), size) for w in words]
+            return lengths, [np.unique(windows(w, n)).tobytes() if n else b"" for w, n in zip(words, lengths, strict=True)]
+        return cut
     total = items.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = int(total // BLOCK_CHARS) + 1
+    rows = items.select(F.col(key).alias("item"), F.col(text).alias("item_text"))
+    cut = [StructField("length", LongType()), StructField("shingles", BinaryType())]
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == block).select(key, text).toArrow()
-        yield Items(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist(), size, threshold)
+        own = rows.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(blocks)) == block)
+        found = annotate(own, "item_text", cut, start, ["item"]).where("length > 0").toArrow().to_pylist()
+        by_length = {}
+        for row in found:
+            keys, sets = by_length.setdefault(row["length"], ([], []))
+            keys.append(row["item"])
+            sets.append(np.frombuffer(row["shingles"], np.uint64))
+        yield Block(Items(length, *rows_of, threshold) for length, rows_of in sorted(by_length.items()))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                item_text: str = "text", size: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """(`key`, `item`, containment) for every document that holds an item.
 
-    Items and texts of fewer than `size` words count as one shingle, so a very short item is
-    found only where it is the whole text. NULL texts, and items without a word, match nothing.
+    An item of fewer than `size` words is found wherever its words follow each other, so an item of one
+    common word is found in most documents. NULL texts, and items without a word, match nothing.
     Repeated documents and items each give their own rows.
     """
     source = docs.select(key, text)
@@ -110,7 +136,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
             hashes, wanted = WordHashes(), shared.value
             for batch in batches:
                 hits = [(i, *hit) for i, value in enumerate(batch.column(1))
-                        for hit in wanted.found_in(shingles(_bytes(value), hashes, size), threshold)]
+                        for hit in wanted.found_in(word_hashes(_bytes(value), hashes), threshold)]
                 rows, names, shares = zip(*hits, strict=True) if hits else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(names, item_type),
@@ -135,7 +161,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: s
 
         def start(shared=shared):
             hashes, wanted = WordHashes(), shared.value
-            return lambda texts: [not wanted.found_in(shingles(t, hashes, size), threshold) for t in texts]
+            return lambda texts: [not wanted.found_in(word_hashes(t, hashes), threshold) for t in texts]
         docs = filter_texts(docs, text, start)
     return docs
 

@@ -162,7 +162,11 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str, min_score: float = 0.2) -> DataFrame:
+#: Texts in a language that was learnt score above this limit, other languages and random words below it.
+KNOWN_SCORE = 0.35
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str, min_score: float = KNOWN_SCORE) -> DataFrame:
     """The documents written in a language that labelled documents teach; columns as given.
 
     Texts without a letter go, and texts whose n-grams resemble no profile. If no document has

@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from outreach.llm import archives, backoff_model, byte_pairs, decontamination, languages, quality_rules, quality_scores
 from outreach.llm import similar_texts, token_counts, token_files
@@ -71,6 +73,21 @@ def test_languages(spark):
     assert languages.learn_profiles(docs.where("lang is null")) == {}
 
 
+def test_languages_that_were_not_learnt_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    pick = random.Random(1)
+    # Made up for the test, but for the first sentences of a well-known declaration.
+    strangers = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+                 "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", "Все люди рождаются свободными.",
+                 "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+                 " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(3000))]
+    known = "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience."
+    more = spark.createDataFrame([(-i, t) for i, t in enumerate([*strangers, known], 1)], "doc_id long, text string")
+    kept = languages.keep_known_languages(spark, docs.unionByName(more, allowMissingColumns=True), "")
+    assert [r["doc_id"] for r in kept.where("doc_id < 0").collect()] == [-6]
+    assert kept.count() > 0.99 * docs.count()
+
+
 def groups_by_hand(texts, size, percent):
     sets, group = {}, {}
     for i, text in enumerate(texts):
@@ -111,15 +128,49 @@ def test_similar_texts_without_a_key(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (5, 3), (6, 3)]
 
 
-def test_leaks_in_long_documents(spark):
-    item = " ".join(f"q{i}" for i in range(20))
-    filler = " ".join(f"f{i}" for i in range(5000))
-    docs = frame(spark, [f"{filler} {item.upper()}, {filler}", filler, item.replace("q19", "z"), item[:30], None, "yes"])
-    items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "Yes!")], "item_id long, text string")
-    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
-    assert found == {(0, 1), (2, 1), (5, 4)}
-    assert {r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()} == {1, 3, 4}
-    assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(90)]
+    same, near = " ".join(words), " ".join([*words[:-1], "changed"])
+    rows = [(1, same), (1, same), (1, "another text"), (None, same), (None, near), (None, "no id"), (None, None), (2, ""), (3, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_shingles", F.lit("clash"))
+    kept = similar_texts.keep_one_of_each_group(spark, docs, "")
+    texts = [r["text"] for r in kept.collect()]
+    assert kept.columns == docs.columns and len(texts) == 5 and (same in texts) + (near in texts) == 1
+    assert {"another text", "no id", None, ""} <= set(texts)
+    assert similar_texts.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
+
+
+def leaks_by_hand(docs, items, size, threshold):
+    """(document, item) where the document holds enough of the item's runs of words."""
+    def words(text):
+        return re.sub(r"[^\w]", " ", (text or "").lower()).split()
+
+    def runs(own, length):
+        return {tuple(own[i:i + length]) for i in range(len(own) - length + 1)}
+    out = set()
+    for item, text in enumerate(items):
+        length = min(size, len(words(text)))
+        wanted = runs(words(text), length) if length else set()
+        out |= {(doc, item) for doc, other in enumerate(docs) if wanted and len(wanted & runs(words(other), length)) >= threshold * len(wanted)}
+    return out
+
+
+def test_leaks_against_comparing_everything(spark):
+    pick = random.Random(4)
+    items = [" ".join(f"q{pick.randrange(60)}" for _ in range(pick.choice([1, 2, 3, 4, 5, 6, 9, 14, 30, 80]))) for _ in range(60)] + [None, " ,"]
+    docs = [None, "", "Q1", "q1, Q2"]
+    for _ in range(80):
+        words = [f"q{pick.randrange(60)}" for _ in range(pick.choice([3, 50, 400]))]
+        at, own = pick.randrange(len(words)), items[pick.randrange(60)].split()
+        for _ in range(pick.choice([0, 0, 1, 2])):
+            own[pick.randrange(len(own))] = "changed"
+        docs.append(", ".join([*words[:at], *own, *words[at:]]).upper())
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(frame(spark, docs), rows).collect()}
+    assert found == leaks_by_hand(docs, items, 5, 0.8)
+    clean = {r["doc_id"] for r in decontamination.without_leaks(frame(spark, docs), rows).collect()}
+    assert clean == set(range(len(docs))) - {doc for doc, _ in found}
+    assert decontamination.find_leaks(frame(spark, docs), rows.limit(0)).count() == 0
 
 
 def test_quality_scores_on_texts_not_learnt_from(spark):
