@@ -211,13 +211,14 @@ def document_similarity_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One row of each group of similar texts, the first one stored; columns as given.
+    """One row of each group of similar texts, the one with the smallest id; columns as given.
 
-    Rows are told apart by their place, so repeated rows and rows without an id count like any others.
+    Rows are told apart by their place too, so repeated rows and rows without an id count like any others.
     Rows without a word are similar to nothing and all stay.
     """
     # Stored first: only rows read from files have the same place each time.
-    placed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "placed-documents")
+    place = F.struct("doc_id", F.monotonically_increasing_id().alias("place"))
+    placed = stored(docs.withColumn("__row", place), "placed-documents")
     groups = similar_groups(placed, key="__row")
     dropped = stored(groups.where("component_id <> __row").select("__row"), "duplicates")
     return placed.join(_small(dropped), "__row", "left_anti").select(*docs.columns)
