@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ def with_read_position(df: DataFrame, name: str = "source_row") -> DataFrame:
     )
 
 
+def ids_at(tagged: DataFrame, positions: Sequence[int], id_col: str) -> list[int]:
+    """The `monotonically_increasing_id` in `id_col` of the rows at ascending `positions`, counted from 0 in read order.
+
+    Only the number of rows in each partition comes to the caller.
+    """
+    counts = tagged.groupBy(F.shiftright(id_col, 33)).agg(F.min(id_col).alias("first"), F.count(F.lit(1)).alias("n"))
+    found, before = [], 0
+    for first, n in counts.orderBy("first").select("first", "n").collect():
+        while len(found) < len(positions) and positions[len(found)] < before + n:
+            found.append(first + positions[len(found)] - before)
+        before += n
+    return found
+
+
 def contiguous_batches(df: DataFrame, position_col: str, n_batches: int, total: int | None = None,
                        batch_col: str = "batch") -> DataFrame:
     """Cut rows numbered 1..n by `position_col` into `n_batches` consecutive batches of
@@ -42,8 +58,8 @@ def contiguous_batches(df: DataFrame, position_col: str, n_batches: int, total:
     return df.withColumn(batch_col, batch)
 
 
-def with_file_position(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan 1..n by file path and place in the file.
+def with_file_position(df: DataFrame, name: str, each_file: bool = False) -> DataFrame:
+    """Number the rows of a file scan 1..n by file path and place in the file; with `each_file`, from 1 in every file.
 
     Spark reads files in splits, in an order of its own. Rows are counted per split, whose number grows
     with the data only as that of tasks does; every row adds its place in the split to those before.
@@ -51,7 +67,7 @@ def with_file_position(df: DataFrame, name: str) -> DataFrame:
     tagged = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"),
                        F.monotonically_increasing_id().alias("__mid"))
     splits = tagged.groupBy("__file", "__start").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    before = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy("__file") if each_file else Window).orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("__file", "__start", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__off"))
     return tagged.join(F.broadcast(offsets), ["__file", "__start"]).withColumn(
         name, F.col("__mid") + F.col("__off")).drop("__file", "__start", "__mid", "__off")

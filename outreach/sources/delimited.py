@@ -13,11 +13,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from outreach.operators.ordering import contiguous_batches, with_read_position
+from outreach.operators.ordering import contiguous_batches, ids_at, with_file_position, with_read_position
 
 
 # Quotes inside quoted values are doubled, so quotes and backslashes come back as they were.
@@ -26,6 +26,8 @@ AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 #: Files whose first lines are fetched at the same time.
 HEADERS_AT_ONCE = 16
+#: Parts of one list that are written at the same time.
+PARTS_AT_ONCE = 16
 
 
 def _path(spark: SparkSession, path: str):
@@ -185,24 +187,31 @@ def write_equal_parts(df: DataFrame, folder: str, parts: int, order: Sequence[Co
     """Replace `folder` by `<label> Part- 1.csv` ... `<label> Part- <parts>.csv`, sorted by `order`.
 
     Of n rows every part holds the next n // parts, the last one also the remainder. A part is
-    one file and so one task: choose `parts` by the size a file may have. Columns named in
-    `unwritten` only sort. A part without rows has no file.
+    one file and so one task: choose `parts` by the size a file may have. The rows are sorted in many
+    small partitions and stored; the task of a part then passes its rows on in that order and holds none
+    of them. Columns named in `unwritten` only sort. A part without rows has no file.
     """
     spark = df.sparkSession
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).drop(*unwritten).checkpoint()
-    size = ordered.count() // parts
-    at = F.floor((F.col("__pos") - 1) / F.lit(size)) + 1 if size else F.lit(parts)
-    placed = with_read_position(ordered, "__pos").withColumn("__part", F.least(at, F.lit(parts)).cast("int"))
-    placed = placed.repartitionByRange(parts, "__part").sortWithinPartitions("__part", "__pos").drop("__pos")
+    tagged, total = ordered.withColumn("__id", F.monotonically_increasing_id()), ordered.count()
+    # With fewer rows than parts, the last part holds them all.
+    numbers = range(1, parts + 1) if total >= parts else [parts] if total else []
+    starts = ids_at(tagged, [i * (total // parts) for i in range(len(numbers))], "__id")
 
     def write(path: str) -> None:
-        placed.write.partitionBy("__part").options(**AS_GIVEN, sep=sep, emptyValue="").csv(path)
-        root, fs = _path(spark, path)
-        for found in fs.globStatus(_path(spark, f"{path}/__part=*/part-*")[0]) or []:
-            part = found.getPath().getParent().getName().removeprefix("__part=")
-            if not fs.rename(found.getPath(), _path(spark, f"{path}/{label} Part- {part}.csv")[0]):
-                raise RuntimeError(f"could not name part {part} of {label}")
-            fs.delete(found.getPath().getParent(), True)
+        _path(spark, path)[1].mkdirs(_path(spark, path)[0])
+
+        def write_part(number: int, start: int, end: int | None) -> None:
+            own = tagged.where((F.col("__id") >= start) & (F.col("__id") < end if end is not None else F.lit(True)))
+            folder, fs = _path(spark, f"{path}/_part-{number}")
+            own.drop("__id").coalesce(1).write.options(**AS_GIVEN, sep=sep, emptyValue="").csv(f"{path}/_part-{number}")
+            (found,) = fs.globStatus(_path(spark, f"{path}/_part-{number}/part-*")[0])
+            if not fs.rename(found.getPath(), _path(spark, f"{path}/{label} Part- {number}.csv")[0]):
+                raise RuntimeError(f"could not name part {number} of {label}")
+            fs.delete(folder, True)
+
+        with ThreadPoolExecutor(PARTS_AT_ONCE) as pool:
+            list(pool.map(write_part, numbers, starts, [*starts[1:], None]))
 
     replace_folder(spark, folder, write)
 
@@ -210,10 +219,7 @@ def write_equal_parts(df: DataFrame, folder: str, parts: int, order: Sequence[Co
 def read_with_lines(spark: SparkSession, folder: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
     """The rows of a folder's headed files with `file_name` and `line`, their place in the file from 1."""
     rows = spark.read.options(**AS_GIVEN, sep=sep, pathGlobFilter="*.csv").schema(string_schema(columns)).csv(folder)
-    rows = rows.select("*", plain_path("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("__block"),
-                       F.monotonically_increasing_id().alias("__id"))
-    in_file = Window.partitionBy("file_name").orderBy("__block", "__id")
-    return rows.withColumn("line", F.row_number().over(in_file).cast("long")).drop("__block", "__id")
+    return with_file_position(rows.select("*", plain_path("_metadata.file_name").alias("file_name")), "line", each_file=True)
 
 
 def write_fanout(df: DataFrame, folder: str, subset_col: str, sep: str = ";", sort_keys: Sequence[str] = ()) -> None:

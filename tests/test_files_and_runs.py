@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from outreach.plans import campaign_files, intake, payments, scoring
 from outreach.plans.campaigns import PORTFOLIO_COLUMNS, telecom_sms
-from outreach.sources.delimited import scan_folder, write_equal_parts
+from outreach.sources.delimited import read_with_lines, scan_folder, write_equal_parts
 from outreach.sources.tables import read_table
 from outreach.spec import CampaignSpec
 from tests.test_payments_and_stored_tables import account, strings
@@ -122,3 +122,21 @@ def test_scores_beat_the_overall_rate_where_phones_differ(spark):
         F.when(F.col("id") % 2 == 0, F.floor(F.col("id") / 100) % 3 < 2).otherwise(F.floor(F.col("id") / 100) % 10 == 0).cast("int").alias("hit"))
     loss = scoring.holdout_log_loss(rows, date(2026, 12, 1)).first()
     assert loss["n"] == 2000 and loss["model"] < 0.85 * loss["baseline"]
+
+
+def test_parts_are_written_and_numbered_without_sorting_them_again(spark, scratch_dir):
+    rows = spark.range(1003).select((F.col("id") * 7 % 1003).alias("n"), F.lit("x" * 50).alias("text"))
+    write_equal_parts(rows, f"{scratch_dir}/many", 4, [F.col("n")], "many")
+    files = [data_lines(f"{scratch_dir}/many/many Part- {i}.csv") for i in range(1, 5)]
+    assert [len(f) for f in files] == [250, 250, 250, 253]
+    assert [int(r["n"]) for f in files for r in f] == list(range(1003))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # several splits in each file
+    try:
+        back = read_with_lines(spark, f"{scratch_dir}/many", ["n", "text"])
+        got = {(r["file_name"], r["line"]): r["n"] for r in back.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(f"many Part- {i}.csv", line): r["n"] for i, f in enumerate(files, 1) for line, r in enumerate(f, 1)}
+    # A file's lines never meet in one task: only counts of its splits are put in order.
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan and "sum(__n" in plan
