@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from outreach.plans import campaign_files, intake, payments, scoring
+from outreach.plans import campaign_files, intake, list_files, payments, scoring
 from outreach.plans.campaigns import PORTFOLIO_COLUMNS, telecom_sms
 from outreach.sources.delimited import read_with_lines, scan_folder, write_equal_parts
 from outreach.sources.tables import read_table
@@ -140,3 +140,12 @@ def test_parts_are_written_and_numbered_without_sorting_them_again(spark, scratc
     # A file's lines never meet in one task: only counts of its splits are put in order.
     plan = back._jdf.queryExecution().optimizedPlan().toString()
     assert "row_number" not in plan and "sum(__n" in plan
+
+
+def test_list_files_number_lines_from_counts(spark, scratch_dir):
+    rows = spark.createDataFrame([(str(i), f"30{i:08}", " a;b ") for i in range(10, 19)], "id string, phone string, city string")
+    own = list_files.ListFile(rows, ("phone",), "id", "phone", descending=True, unwritten=("city",), sep=";")
+    written = list_files.write_list_files({"bots": own}, scratch_dir, datetime(2026, 12, 31), parts=2)["bots"]
+    got = [(r["file_name"], r["line"], r["id"]) for r in written.orderBy("file_name", "line").collect()]
+    assert got == [(f"bots 20261231 Part- {1 + (n > 3)}.csv", n + 1 - 4 * (n > 3), str(18 - n)) for n in range(9)]
+    assert "row_number" not in written._jdf.queryExecution().optimizedPlan().toString()
