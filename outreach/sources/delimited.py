@@ -23,9 +23,6 @@ from outreach.operators.ordering import contiguous_batches, ids_at, with_file_po
 # Quotes inside quoted values are doubled, so quotes and backslashes come back as they were.
 AS_GIVEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-
-#: Files whose first lines are fetched at the same time.
-HEADERS_AT_ONCE = 16
 #: Parts of one list that are written at the same time.
 PARTS_AT_ONCE = 16
 
@@ -91,21 +88,24 @@ def files_in(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", name_within(folder, F.col("path")))
 
 
+def _root_of(folder: str) -> str:
+    """The folder without scheme or closing slash."""
+    return folder.rstrip("/").split("://")[-1].removeprefix("file:")
+
+
 def name_within(folder: str, path: Column) -> Column:
     """File paths relative to `folder`, which lies above them, as `file_name`."""
-    root = folder.rstrip("/").split("://")[-1].removeprefix("file:")
-    return F.regexp_replace(path, rf"^.*?\Q{root}/\E", "").alias("file_name")
+    return F.regexp_replace(path, rf"^.*?\Q{_root_of(folder)}/\E", "").alias("file_name")
 
 
-def _header(spark: SparkSession, path: str) -> str:
-    """The first line of a file, read directly, as other lines are not needed."""
-    file, fs = _path(spark, path)
-    io = spark._jvm.java.io
-    reader = io.BufferedReader(io.InputStreamReader(fs.open(file), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+def _headers(spark: SparkSession, folder: str, files: Sequence[str]) -> dict[str, str]:
+    """The first line of each file by its path relative to `folder`, found by Spark's tasks. Empty files have none."""
+    lines = spark.read.text(list(files)).select(
+        name_within(folder, plain_path("_metadata.file_path")), "value", F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_block_start").alias("block"))
+    # One task reads a block from its start on, so the first line has the lowest id there.
+    first = lines.where("block = 0").groupBy("file_name").agg(F.min_by("value", "at").alias("header"))
+    return {r["file_name"]: r["header"] for r in first.toLocalIterator()}
 
 
 def scan_folder(spark: SparkSession, folder: str, csv_sep: str = ",", txt_sep: str = "\t",
@@ -125,9 +125,10 @@ def scan_files(spark: SparkSession, folder: str, files: Sequence[str], csv_sep:
                multi_line: bool = False) -> DataFrame:
     """`scan_folder` for chosen files below `folder`."""
     groups: dict[tuple[str, str], list[str]] = {}
-    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files), strict=True):
-            groups.setdefault((txt_sep if path.endswith(".txt") else csv_sep, header), []).append(path)
+    headers = _headers(spark, folder, files) if files else {}
+    for path in files:
+        header = headers.get(path.split(f"{_root_of(folder)}/", 1)[-1], "")
+        groups.setdefault((txt_sep if path.endswith(".txt") else csv_sep, header), []).append(path)
     out: DataFrame | None = None
     for (sep, header), paths in groups.items():
         cols = next(csv.reader([header], delimiter=sep), [])
