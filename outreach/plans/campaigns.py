@@ -387,8 +387,11 @@ def phone_matrix(spark: SparkSession, base: str) -> DataFrame:
     """
     prepared = prepare_telecom(read_table(spark, base, TELECOM_PORTFOLIO).select(*PORTFOLIO_COLUMNS))
     live = prepared.where(F.coalesce(F.col("stage") != rules.WRITTEN_OFF_STAGE, F.lit(True)))
-    no_phones = [c for c in PORTFOLIO_COLUMNS if c not in rules.TELECOM_PHONE_COLUMNS]
-    attrs = keep_lowest(live.drop(*rules.TELECOM_PHONE_COLUMNS), ["acct"], raw_tiebreak(no_phones))
+    # `referencia` is the last raw column in use: copies that differ only past it give the same row. Columns
+    # are prepared anew for the rows kept, so that the sort behind the de-duplication carries raw ones alone.
+    used = PORTFOLIO_COLUMNS[:PORTFOLIO_COLUMNS.index("referencia") + 1]
+    lowest = keep_lowest(live.select("acct", *used), ["acct"], raw_tiebreak(used))
+    attrs = prepare_telecom(lowest.withColumns({c: F.lit(None).cast("string") for c in PORTFOLIO_COLUMNS if c not in used}))
     phones = explode_phones(live.select("acct", *rules.TELECOM_PHONE_COLUMNS), rules.TELECOM_PHONE_COLUMNS,
                             "Todas", rules.CAMPAIGN_MOBILE, rules.MATRIX_LANDLINE).select("acct", "phone")
     slots = pivot_slots(phones, ["acct"], "phone", 13, "phone")

@@ -109,6 +109,12 @@ def test_sms_list_shuffles_each_account_row_once(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_phone_matrix_reads_only_columns_that_can_change_it(spark, sf001):
+    plan = campaigns.phone_matrix(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "referencia#" in plan
+    assert not any(f"{c}#" in plan for c in ("fechapromesa", "customer_type_id", "mejorperfil_mes", "email1"))
+
+
 def test_only_csv_files_count_as_sms(spark):
     sends = spark.createDataFrame([("SMS/a.csv", "7"), ("SMS/a.txt", "7"), ("EMAIL/a.csv", "7")],
                                   "file_name string, Cuenta string").selectExpr(
