@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outreach.llm import archives, backoff_model, byte_pairs, decontamination, languages, quality_rules, quality_scores
 from outreach.llm import similar_texts, token_counts, token_files
-from outreach.llm.storage import new_folder
+from outreach.llm.storage import new_folder, stored
 from outreach.llm.texts import WordHashes
 from outreach.llm.vocabularies import WordEncoder, read_ranks, tokenizer_file
 
@@ -227,6 +228,25 @@ def test_backoff_model_learns_pairs_of_rare_words_as_themselves(spark, monkeypat
         assert sum(chance(before, w) for w in [*counts, "unknown"]) == pytest.approx(1)
 
 
+def test_backoff_model_scores_rows_that_share_an_id_apart(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "c a b"), (None, "new"), (None, None)], "doc_id long, text string")
+    model = backoff_model.train(docs.where("doc_id = 1"))
+    got = sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"]) for r in backoff_model.score_texts(docs, *model).collect())
+    assert got == [(0, 1, 1), (0, 2, 1), (1, 3, 3), (1, 4, 4)]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffle_files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "test-counts")
+    end = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before and table.count() == 7
+
+
 def test_byte_pairs_there_and_back(spark, ranks):
     import tiktoken
     coder = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
